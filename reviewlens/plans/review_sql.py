@@ -38,10 +38,7 @@ RAW_SQL = "\n  UNION ALL\n  ".join(
     _category_table(t) for t in ("reviews_movies_tv", "reviews_cds_vinyl", "reviews_kindle")
 )
 
-STAGES_SQL = f"""WITH raw AS (
-  {RAW_SQL}
-),
-deduped AS (
+_STAGES_AFTER_RAW = f"""deduped AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY category, reviewerID, asin ORDER BY review_id) AS rn FROM raw
   ) WHERE rn = 1
@@ -60,6 +57,14 @@ features AS (SELECT *, {WORD_COUNT_SQL} AS word_count FROM eligible)
 """
 
 
+def stages_sql(raw_body: str = RAW_SQL, before: str = "") -> str:
+    """The stage CTEs over a given ``raw`` query, after optional earlier CTEs."""
+    return f"WITH {before}raw AS (\n  {raw_body}\n),\n" + _STAGES_AFTER_RAW
+
+
+STAGES_SQL = stages_sql()
+
+
 def with_stages(body: str) -> str:
     """A full query: the stage CTEs followed by ``body``."""
     return STAGES_SQL + body
