@@ -21,6 +21,7 @@ def dense_index(
     out: str = "row_index",
     n_ranges: int | None = None,
     relative_error: float = 0.001,
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Number rows ``1..n`` without gaps within ``group``, in ascending ``order``.
 
@@ -31,13 +32,18 @@ def dense_index(
     range's size is counted, and cumulative offsets over that small
     (group, range) table are broadcast back. A hot group is spread over all
     ranges.
+
+    The cut points only have to balance the ranges, so they may come from a
+    cheaper frame with a similar ``order`` column (``bounds_from``, e.g. the
+    raw rows before dedup, which saves computing ``df`` twice).
     """
     spark = df.sparkSession
     if n_ranges is None:
         n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_ranges = max(1, min(n_ranges, MAX_INDEX_RANGES))
     probs = [i / n_ranges for i in range(1, n_ranges)]
-    bounds = sorted(set(df.approxQuantile(order, probs, relative_error))) if probs else []
+    source = bounds_from if bounds_from is not None else df
+    bounds = sorted(set(source.approxQuantile(order, probs, relative_error))) if probs else []
     bounds = [b for b in bounds if b is not None]
     rng = "__range"
     if bounds:

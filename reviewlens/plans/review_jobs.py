@@ -89,8 +89,9 @@ FROM raw GROUP BY category, reviewerID, asin HAVING count(*) > 1"""
 
 def row_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated reviews numbered 1..n by review_id within each category."""
-    deduped = _dedup(_raw(spark, tables_dir).select("category", "review_id", "reviewerID", "asin"))
-    return dense_index(deduped.select("category", "review_id"), "category", "review_id")
+    raw = _raw(spark, tables_dir).select("category", "review_id", "reviewerID", "asin")
+    deduped = _dedup(raw).select("category", "review_id")
+    return dense_index(deduped, "category", "review_id", bounds_from=raw.select("review_id"))
 
 
 ROW_INDEX_SQL = with_stages(
