@@ -546,10 +546,17 @@ def category_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     rating chart (count and share per rating), mean helpfulness by rating and
     by length bucket, mean length, the length histogram and satisfaction.
     ``n`` holds a count and ``value`` a mean, share or percentage; ``label``
-    names the rating, bucket or bin. Every section reads the same narrow
-    deduplicated stage; its shuffle is planned once and reused.
+    names the rating, bucket or bin.
+
+    The sections prune different columns, so Spark would plan a scan and a
+    dedup shuffle for each. Instead the narrow, text-free deduplicated stage
+    is checkpointed once into the shared checkpoint folder (a reliable copy
+    that survives lost executors) and every section reads it.
     """
-    feats = scored_features(_raw(spark, tables_dir))
+    from reviewlens.session import shared_dir
+
+    shared_dir(spark)
+    feats = scored_features(_raw(spark, tables_dir)).checkpoint(eager=True)
     elig = eligible(feats)
 
     def section(df: DataFrame, name: str, label, n, value) -> DataFrame:

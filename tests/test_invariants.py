@@ -100,3 +100,22 @@ def test_materialized_stage_is_released(spark):
     got = J.materialize_stage(spark, tables, name="stage_under_test")
     assert not spark.catalog.tableExists("stage_under_test")
     assert rows_of(got) == rows_of(J.review_features(spark, tables))
+
+
+def test_category_analysis_agrees_with_the_single_reports(spark):
+    tables = data_dir("odd")
+    study = J.category_analysis(spark, tables).cache()
+    sections = {r["section"] for r in study.select("section").distinct().collect()}
+    assert sections == {
+        "reviews", "reviewers", "eligible_reviews", "rating_share", "helpfulness_by_rating",
+        "helpfulness_by_length", "mean_word_count", "word_count_histogram", "satisfaction",
+    }
+    card = {r["category"]: r for r in J.category_scorecard(spark, tables).collect()}
+    for r in study.where("section in ('reviews', 'reviewers', 'satisfaction')").collect():
+        c = card[r["category"]]
+        want = {"reviews": c["n_reviews"], "reviewers": c["n_reviewers"], "satisfaction": c["n_positive"]}[r["section"]]
+        assert r["n"] == want
+    hist = study.where("section = 'word_count_histogram'").groupBy("category").agg(F.sum("n").alias("s"))
+    counted = J.review_word_count(spark, tables).where("word_count is not null").groupBy("category").count()
+    assert {r["category"]: r["s"] for r in hist.collect()} == {r["category"]: r["count"] for r in counted.collect()}
+    study.unpersist()
