@@ -8,7 +8,7 @@ same tables; the test suite compares the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.sampling import in_sample
@@ -590,6 +590,74 @@ def category_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+# ---------------------------------------------------------------- trends and leaders
+
+
+def reviews_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category and review year: reviews, mean rating, eligible and positive reviews.
+
+    Shows whether each proxy grows or shrinks over time. The year is the UTC
+    calendar year of the review day (whole days since 1970, so no session time
+    zone shifts it); reviews without a day form their own group.
+    """
+    raw = _raw(spark, tables_dir).select(
+        "category", "review_id", "reviewerID", "asin", "helpful", "overall", "unixReviewTime"
+    )
+    scored = with_votes(_dedup(raw))
+    day = F.date_from_unix_date(F.floor(F.col("unixReviewTime") / 86400).cast("int"))
+    elig = is_eligible(MIN_VOTES)
+    return (
+        scored.withColumn("review_year", F.year(day))
+        .groupBy("category", "review_year")
+        .agg(
+            F.count(F.lit(1)).alias("n_reviews"),
+            F.avg("overall").alias("avg_overall"),
+            F.count_if(elig).alias("n_eligible"),
+            F.count_if(elig & (F.col("overall") > 3)).alias("n_positive"),
+        )
+        .withColumn("satisfaction_pct", metrics.satisfaction_pct())
+    )
+
+
+REVIEWS_PER_YEAR_SQL = with_stages(
+    """SELECT category, review_year, n_reviews, avg_overall, n_eligible, n_positive,
+       CASE WHEN n_eligible > 0 THEN 100.0::DOUBLE * n_positive / n_eligible END AS satisfaction_pct
+FROM (SELECT category, CAST(year(DATE '1970-01-01' + CAST(floor(unixReviewTime / 86400) AS INTEGER)) AS INTEGER) AS review_year,
+             count(*) AS n_reviews, avg(overall) AS avg_overall,
+             count(*) FILTER (WHERE total_votes > 10) AS n_eligible,
+             count(*) FILTER (WHERE total_votes > 10 AND overall > 3) AS n_positive
+      FROM scored GROUP BY ALL)"""
+)
+
+
+def top_products(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` most reviewed products of each category, with their reviewers.
+
+    Ranked by deduplicated reviews, ties by product id. Product counts are
+    pre-aggregated per task, and the top-n per category is pre-limited per
+    task, so a hot product or a category with millions of products never
+    lands whole in one task.
+    """
+    raw = _raw(spark, tables_dir).select("category", "review_id", "reviewerID", "asin")
+    per_product = _dedup(raw).groupBy("category", "asin").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.count_distinct("reviewerID").alias("n_reviewers")
+    )
+    ranked = first_rows(per_product, "category", [F.desc("n_reviews"), F.asc_nulls_last("asin")], n)
+    w = Window.partitionBy("category").orderBy(F.desc("n_reviews"), F.asc_nulls_last("asin"))
+    return ranked.select(
+        "category", F.row_number().over(w).cast("int").alias("rank"), "asin", "n_reviews", "n_reviewers"
+    )
+
+
+TOP_PRODUCTS_SQL = with_stages(
+    """SELECT category, rank, asin, n_reviews, n_reviewers FROM (
+  SELECT category, asin, count(*) AS n_reviews, count(DISTINCT reviewerID) AS n_reviewers,
+         CAST(row_number() OVER (PARTITION BY category ORDER BY count(*) DESC, asin ASC NULLS LAST) AS INTEGER) AS rank
+  FROM deduped GROUP BY category, asin
+) WHERE rank <= 10"""
+)
+
+
 # The query name and reference SQL of every job above, for the checks.
 JOBS = {
     "load_category_reviews": (load_reviews, LOAD_REVIEWS_SQL),
@@ -632,5 +700,7 @@ JOBS = {
     "category_scorecard": (category_scorecard, CATEGORY_SCORECARD_SQL),
     "category_recommendation": (category_recommendation, CATEGORY_RECOMMENDATION_SQL),
     "category_analysis": (category_analysis, None),
+    "reviews_per_year": (reviews_per_year, REVIEWS_PER_YEAR_SQL),
+    "top_products": (top_products, TOP_PRODUCTS_SQL),
 }
 
