@@ -61,9 +61,9 @@ def word_count(text: str | Column = "reviewText") -> Column:
 
     Null for null text and for text made only of separators (such a review has
     no token to count), 1 for the empty string, otherwise one more than the
-    separators left after stripping trailing ones: the number of pieces a
-    split at every separator yields (measured about three times faster than
-    deleting the separators with ``translate`` and comparing lengths).
+    separators left after stripping trailing ones. The separators are
+    counted in one pass, with no token strings built (measured faster than
+    splitting, and much faster than deleting them with ``translate``).
     """
     t = _col(text)
     s = _stripped(t)
@@ -71,7 +71,7 @@ def word_count(text: str | Column = "reviewText") -> Column:
         F.when(t.isNull(), F.lit(None).cast("bigint"))
         .when(t == "", F.lit(1).cast("bigint"))
         .when(s == "", F.lit(None).cast("bigint"))
-        .otherwise(F.size(F.split(s, _SEPARATOR_CLASS, -1)).cast("bigint"))
+        .otherwise((F.regexp_count(s, F.lit(_SEPARATOR_CLASS)) + 1).cast("bigint"))
     )
 
 
