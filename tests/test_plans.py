@@ -37,9 +37,8 @@ def test_scorecard_has_no_join_and_no_text_in_shuffles(spark):
     df = review_jobs.category_scorecard(spark, data_dir("sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan
-    # The dedup top-1 runs inside each map task before the shuffle.
-    assert "WindowGroupLimit" in plan
-    assert plan.count("Partial") >= 1
+    # The dedup pick runs inside each map task before the shuffle.
+    assert "partial_min(" in plan
     inputs = exchange_inputs(df)
     assert len(inputs) == 3
     assert all("reviewText" not in cols for cols in inputs)
