@@ -61,19 +61,16 @@ def scored_reviews(raw: DataFrame) -> DataFrame:
     return with_votes(dedup_reviews(raw))
 
 
-def scored_features(raw: DataFrame, min_votes: int = MIN_VOTES, keep_text: bool = False) -> DataFrame:
-    """Deduplicated, scored reviews with ``word_count`` filled on eligible rows only.
+def feature_rows(raw: DataFrame, min_votes: int = MIN_VOTES, keep_text: bool = False, extra: tuple = ()) -> DataFrame:
+    """Narrow per-row features of raw rows, before any dedup.
 
-    Columns: key, ``review_id``, ``overall``, the vote columns and
-    ``word_count`` (plus ``reviewText`` of eligible rows when ``keep_text``).
-    Words are counted before the dedup shuffle, guarded by the row's own vote
-    condition, so no review body crosses the network.
+    Key, ``review_id``, ``overall``, the vote columns and ``word_count``,
+    counted only where the row's own total makes it eligible (plus that
+    text when ``keep_text``, and any ``extra`` columns carried along).
     """
-    pre = with_votes(raw.select("category", "review_id", "reviewerID", "asin", "overall", "helpful", "reviewText"))
+    pre = with_votes(raw.select("category", "review_id", "reviewerID", "asin", "overall", "helpful", "reviewText", *extra))
     guarded_text = F.when(is_eligible(min_votes), F.col("reviewText"))
-    cols = {
-        "word_count": word_count(guarded_text),
-    }
+    cols = {"word_count": word_count(guarded_text)}
     if keep_text:
         cols["reviewText"] = guarded_text
     pre = pre.withColumns(cols)
@@ -87,8 +84,19 @@ def scored_features(raw: DataFrame, min_votes: int = MIN_VOTES, keep_text: bool
         "total_votes",
         "helpfulness",
         "word_count",
-    ] + (["reviewText"] if keep_text else [])
-    return dedup_reviews(pre.select(*keep))
+    ] + (["reviewText"] if keep_text else []) + list(extra)
+    return pre.select(*keep)
+
+
+def scored_features(raw: DataFrame, min_votes: int = MIN_VOTES, keep_text: bool = False) -> DataFrame:
+    """Deduplicated, scored reviews with ``word_count`` filled on eligible rows only.
+
+    Columns: key, ``review_id``, ``overall``, the vote columns and
+    ``word_count`` (plus ``reviewText`` of eligible rows when ``keep_text``).
+    Words are counted before the dedup shuffle, guarded by the row's own vote
+    condition, so no review body crosses the network.
+    """
+    return dedup_reviews(feature_rows(raw, min_votes, keep_text))
 
 
 def review_features(raw: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
