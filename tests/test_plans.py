@@ -55,3 +55,17 @@ def test_scans_read_only_needed_columns(spark):
     plan = plan_of(df)
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert schemas and all("reviewText" not in s and "summary" not in s for s in schemas)
+
+
+def test_no_job_funnels_review_rows_into_one_partition(spark):
+    tables = data_dir("sf0.01")
+    for name, (fn, _) in review_jobs.JOBS.items():
+        if name in ("materialize_stage", "category_analysis", "category_recommendation"):
+            continue
+        plan = plan_of(fn(spark, tables))
+        assert "SinglePartition" not in plan, name
+        if "hashpartitioning(category" in plan and "reviewerID" in plan and "Window" not in plan:
+            assert "partial_" in plan, name
+    # The recommendation ranks the scorecard, one row per category, in one partition.
+    rec = plan_of(review_jobs.category_recommendation(spark, tables))
+    assert "partial_min(" in rec
