@@ -32,7 +32,7 @@ from reviewlens.plans.stages import (
 )
 from reviewlens.sources.reviews import RAW_COLUMNS, load_category_reviews
 
-# Trial-run sample of the reference analysis: fraction and seed.
+# Default sample for a trial run of the word counts: fraction and seed.
 SAMPLE_FRACTION = 0.001
 SAMPLE_SEED = 20000229
 

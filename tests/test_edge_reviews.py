@@ -81,7 +81,7 @@ def test_short_array_gives_nulls(raw):
 
 
 def test_recommendation_on_recorded_scorecard(spark):
-    # The scorecard the original study recorded for its three categories.
+    # A scorecard with full-size figures for three categories: sales lead, satisfaction trails.
     recorded = spark.createDataFrame(
         [("movies_tv", 1697533, 123960, 54.65), ("cds_vinyl", 1097592, 75258, 63.03), ("kindle", 982619, 68223, 64.65)],
         "category string, n_reviews bigint, n_reviewers bigint, satisfaction_pct double",

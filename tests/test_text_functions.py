@@ -48,7 +48,7 @@ def test_tokens_match_spark_ml_tokenizer(spark):
     out = ml.select("id", "ml", tokens("reviewText").alias("ours"), word_count("reviewText").alias("n")).collect()
     for row in out:
         assert row["ours"] == row["ml"], texts[row["id"]]
-        # The reference counts exploded tokens: an empty token list gives no count.
+        # A count of exploded tokens: an empty token list gives no count at all.
         assert row["n"] == (len(row["ml"]) or None)
 
 
