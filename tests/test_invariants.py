@@ -119,3 +119,19 @@ def test_category_analysis_agrees_with_the_single_reports(spark):
     counted = J.review_word_count(spark, tables).where("word_count is not null").groupBy("category").count()
     assert {r["category"]: r["s"] for r in hist.collect()} == {r["category"]: r["count"] for r in counted.collect()}
     study.unpersist()
+
+
+@pytest.mark.parametrize("n_rows, n_ranges", [(0, 8), (1, 8), (5, 64), (200, 1)])
+def test_dense_index_edges(spark, n_rows, n_ranges):
+    df = spark.range(n_rows).select(F.lit("g").alias("g"), (F.col("id") * 3).alias("k"))
+    got = sorted((r["k"], r["row_index"]) for r in dense_index(df, "g", "k", n_ranges=n_ranges).collect())
+    assert got == [(3 * i, i + 1) for i in range(n_rows)]
+
+
+def test_shared_and_run_folders(spark):
+    from reviewlens.session import run_dir, shared_dir
+
+    root = shared_dir(spark)
+    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    a, b = run_dir(spark, "job"), run_dir(spark, "job")
+    assert a != b and a.startswith(root + "/reviewlens/job-")
