@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.schemas import REVIEW_FIELDS, REVIEW_FIELDS_SCHEMA, REVIEW_TABLE_SCHEMA
+from reviewlens.schemas import REVIEW_FIELDS, REVIEW_TABLE_SCHEMA
 from reviewlens.sources.catalog import catalog_entries, read_catalog
 
 RAW_COLUMNS = ("category", "review_id") + REVIEW_FIELDS
@@ -47,8 +47,8 @@ def read_reviews_json(
 ) -> DataFrame:
     """One category's review file of JSON lines, tagged with its category.
 
-    The schema is declared (pass ``schema=None`` for the review fields plus an
-    optional ``review_id``). ``FAILFAST`` is the default because Spark's
+    The schema is declared: by default the review fields and ``review_id``
+    (absent fields read as null), or the ``schema`` given. ``FAILFAST`` is the default because Spark's
     permissive mode turns a malformed line into a row of nulls, which would
     then be counted as a review.
     """
@@ -58,5 +58,3 @@ def read_reviews_json(
     cols = [c for c in ("review_id",) + REVIEW_FIELDS if c in df.columns]
     return df.select(F.lit(category).alias("category"), *cols)
 
-
-__all__ = ["RAW_COLUMNS", "REVIEW_FIELDS_SCHEMA", "load_category_reviews", "read_reviews_json"]
