@@ -13,6 +13,7 @@ CASES.update(
         "ingest_review_feed": (feed_jobs.ingest_review_feed, feed_jobs.INGEST_REVIEW_FEED_SQL),
         "quarantine_malformed_lines": (feed_jobs.quarantine_malformed_lines, feed_jobs.QUARANTINE_MALFORMED_LINES_SQL),
         "validate_review_feed": (feed_jobs.validate_review_feed, feed_jobs.VALIDATE_REVIEW_FEED_SQL),
+        "feed_arrival_lag": (feed_jobs.feed_arrival_lag, feed_jobs.FEED_ARRIVAL_LAG_SQL),
         "refreshed_category_scorecard": (
             feed_jobs.refreshed_category_scorecard,
             feed_jobs.REFRESHED_CATEGORY_SCORECARD_SQL,
