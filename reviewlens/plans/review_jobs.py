@@ -590,6 +590,32 @@ def category_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+CATEGORY_ANALYSIS_SQL = with_stages(
+    "".join(
+        [
+            ", card AS (",
+            SCORECARD_BODY_SQL,
+            f"""),
+dist AS (SELECT category, overall, count(*) AS n_reviews FROM deduped GROUP BY category, overall),
+lengths AS (SELECT *, {_BUCKET_SQL} AS bucket FROM features WHERE word_count IS NOT NULL)
+SELECT category, 'reviews' AS section, CAST(NULL AS VARCHAR) AS label, n_reviews AS n, CAST(NULL AS DOUBLE) AS value FROM card
+UNION ALL SELECT category, 'reviewers', NULL, n_reviewers, NULL FROM card
+UNION ALL SELECT category, 'eligible_reviews', NULL, n_eligible, NULL FROM card
+UNION ALL SELECT category, 'rating_share', CAST(overall AS VARCHAR), n_reviews,
+                 100.0::DOUBLE * n_reviews / sum(n_reviews) OVER (PARTITION BY category) FROM dist
+UNION ALL SELECT category, 'helpfulness_by_rating', CAST(overall AS VARCHAR), count(*), round(avg(helpfulness), 12)
+          FROM eligible GROUP BY category, overall
+UNION ALL SELECT category, 'helpfulness_by_length', {_LABEL_SQL}, count(*), round(avg(helpfulness), 12)
+          FROM lengths GROUP BY category, bucket
+UNION ALL SELECT category, 'mean_word_count', NULL, NULL, avg_word_count FROM card
+UNION ALL SELECT category, 'word_count_histogram', CAST(CAST(ceil((word_count - 100) / 200.0) * 200 AS BIGINT) AS VARCHAR),
+                 count(*), NULL
+          FROM features WHERE word_count IS NOT NULL GROUP BY category, CAST(ceil((word_count - 100) / 200.0) * 200 AS BIGINT)
+UNION ALL SELECT category, 'satisfaction', NULL, n_positive, satisfaction_pct FROM card""",
+        ]
+    )
+)
+
 # ---------------------------------------------------------------- trends and leaders
 
 
@@ -699,7 +725,7 @@ JOBS = {
     "satisfaction_rate": (satisfaction_rate, SATISFACTION_RATE_SQL),
     "category_scorecard": (category_scorecard, CATEGORY_SCORECARD_SQL),
     "category_recommendation": (category_recommendation, CATEGORY_RECOMMENDATION_SQL),
-    "category_analysis": (category_analysis, None),
+    "category_analysis": (category_analysis, CATEGORY_ANALYSIS_SQL),
     "reviews_per_year": (reviews_per_year, REVIEWS_PER_YEAR_SQL),
     "top_products": (top_products, TOP_PRODUCTS_SQL),
 }
