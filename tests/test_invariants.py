@@ -135,3 +135,20 @@ def test_shared_and_run_folders(spark):
     assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     a, b = run_dir(spark, "job"), run_dir(spark, "job")
     assert a != b and a.startswith(root + "/reviewlens/job-")
+
+
+@pytest.mark.parametrize("name", ["ingest_review_feed", "feed_arrival_lag", "refreshed_category_scorecard"])
+def test_feed_results_do_not_depend_on_partitioning(spark, name):
+    from reviewlens.plans import feed_jobs
+
+    fn = getattr(feed_jobs, name)
+    tables = data_dir("odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "2")
+        a = rows_of(fn(spark, tables))
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        b = rows_of(fn(spark, tables))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b
