@@ -22,13 +22,18 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            # The setting may have been given at run time only; DataFrame
+            # checkpoints need it on the context as well.
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             f"set {_CHECKPOINT_KEY} to a folder on shared storage before running this job"
         )
     folder = tempfile.mkdtemp(prefix="reviewlens-")
-    spark.conf.set(_CHECKPOINT_KEY, folder)
+    # The setting itself cannot change in a running session; the context's
+    # checkpoint folder can, and it is read back above.
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 

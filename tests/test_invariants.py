@@ -132,7 +132,8 @@ def test_shared_and_run_folders(spark):
     from reviewlens.session import run_dir, shared_dir
 
     root = shared_dir(spark)
-    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert root == configured.rstrip("/")
     a, b = run_dir(spark, "job"), run_dir(spark, "job")
     assert a != b and a.startswith(root + "/reviewlens/job-")
 
