@@ -132,6 +132,6 @@ def with_decoded(docs: DataFrame, ranks_path: str) -> DataFrame:
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
         codec = _codec(shared)
-        return pa.array([codec.decode(row.values.to_pylist() if row.is_valid else []) for row in ids], pa.binary())
+        return pa.array([codec.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in ids], pa.binary())
 
     return docs.withColumn("decoded", decode(F.col("token_ids")))

@@ -3,7 +3,8 @@
 Each line: label; keyword that the text must contain; regular expression. They
 are read from top to bottom and the first of two rules that match the same
 words wins. Texts are lower-cased words joined by one space, so "Version 2.0"
-reads ``version 2 0``; ``V`` in a rule stands for an optional "version" or "v".
+reads ``version 2 0``. A keyword without "licen" in its rule must be rare in prose, as
+it decides which texts are looked at at all. ``V`` in a rule stands for an optional "version" or "v".
 """
 
 from __future__ import annotations
@@ -28,10 +29,9 @@ gpl-3.0; gnu.org; gnu org licenses gpl 3 0
 gpl-2.0; general public; (gnu )?general public license V2( 0)?
 gpl-2.0; gpl; (gnu )?gpl ?V2( 0)?
 gpl-1.0; general public; (gnu )?general public license V1( 0)?
-gpl-2.0-classpath; classpath; gpl ?(V2 )?with (the )?classpath exception
+gpl-2.0-classpath; classpath exception; gpl ?(V2 )?with (the )?classpath exception
 gpl; general public; (gnu )?general public license
-gpl; gnu gpl; gnu gpl
-gpl; redistribute it; redistribute it and or modify it under the terms of the gnu
+gpl; terms of the gnu; redistribute it and or modify it under the terms of the gnu
 gfdl-1.3; documentation; gnu free documentation license V1 3
 gfdl-1.2; documentation; gnu free documentation license V1 2
 gfdl; documentation; gnu free documentation license
@@ -45,11 +45,11 @@ apache-1.0; apache; apache (software )?license V1 0
 apache; apache; apache (software )?license
 apache; apache; licensed to the apache software foundation
 mit; mit license; (the )?mit license
-mit; mit; (licensed|released|available|distributed) under (the )?mit
+mit; licensed under; licensed under (the )?mit
 mit; mit; license mit
 mit; expat; expat license
 mit; permission; permission is hereby granted free of charge to any person obtaining a copy of this software
-mit-0; mit no attribution; mit no attribution( license)?
+mit-0; no attribution; mit no attribution license
 x11; x11 license; x11 license
 isc; isc license; isc license
 isc; permission; permission to use copy modify and or distribute this software for any purpose with or without fee
@@ -68,19 +68,19 @@ bsd-2-clause; freebsd; freebsd license
 0bsd; 0bsd; 0bsd
 0bsd; zero clause; zero clause bsd( license)?
 bsd; bsd license; bsd( style)? license
-bsd; redistribution; redistribution and use in source and binary forms with or without modification are permitted
+bsd; source and binary; redistribution and use in source and binary forms with or without modification are permitted
 mpl-2.0; mozilla; mozilla public license V2( 0)?
-mpl-2.0; mpl; mpl V2( 0)?
+mpl-2.0; mpl; mpl V2( 0)? license
 mpl-1.1; mozilla; mozilla public license V1 1
-mpl-1.1; mpl; mpl V1 1
+mpl-1.1; mpl; mpl V1 1 license
 mpl-1.0; mozilla; mozilla public license V1 0
 mpl; mozilla; mozilla public license
 npl-1.1; netscape; netscape public license V1 1
 npl; netscape; netscape public license
 epl-2.0; eclipse; eclipse public license V2( 0)?
-epl-2.0; epl; epl V2( 0)?
+epl-2.0; epl; epl V2( 0)? license
 epl-1.0; eclipse; eclipse public license V1( 0)?
-epl-1.0; epl; epl V1( 0)?
+epl-1.0; epl; epl V1( 0)? license
 epl; eclipse; eclipse public license
 edl-1.0; eclipse; eclipse distribution license( V1( 0)?)?
 cpl-1.0; common public; common public license( V1( 0)?)?
@@ -99,7 +99,7 @@ cecill; cecill; cecill
 artistic-2.0; artistic; artistic license V2( 0)?
 artistic-1.0; artistic; artistic license V1( 0)?
 artistic; artistic; artistic license
-perl; same terms as perl; (under )?the same terms as perl( itself)?
+perl; as perl; (under )?the same terms as perl( itself)?
 bsl-1.0; boost; boost software license( V1( 0)?)?
 busl-1.1; business source; business source license( V1 1)?
 sspl-1.0; server side; server side public license( V1)?
@@ -109,7 +109,7 @@ polyform-noncommercial; polyform; polyform noncommercial license( V?1 0 0)?
 polyform-small-business; polyform; polyform small business license( V?1 0 0)?
 polyform; polyform; polyform [a-z]{1,20} license
 zlib; zlib; zlib( libpng)? license
-zlib; as is; this software is provided as is without any express or implied warranty in no event will the authors
+zlib; express or implied; this software is provided as is without any express or implied warranty in no event will the authors
 libpng; libpng; libpng license( V2)?
 openssl; openssl; openssl license
 openssl; ssleay; ssleay license
@@ -124,7 +124,6 @@ afl-3.0; academic free; academic free license( V3( 0)?)?
 osl-3.0; open software; open software license( V3( 0)?)?
 rpl-1.5; reciprocal; reciprocal public license( V1 5)?
 ms-pl; microsoft public; microsoft public license
-ms-pl; ms pl; ms pl
 ms-rl; microsoft reciprocal; microsoft reciprocal license
 upl-1.0; universal permissive; universal permissive license( V1( 0)?)?
 ncsa; ncsa; (university of illinois )?ncsa( open source)? license
@@ -136,7 +135,7 @@ unlicense; public domain; free and unencumbered software released into the publi
 beerware; beerware; beerware license
 beerware; beer ware; beer ware license
 json; json license; json license
-json; good not evil; shall be used for good not evil
+json; not evil; shall be used for good not evil
 vim; vim license; vim license
 tcl; tcl license; tcl( tk)? license
 curl; curl license; curl license

@@ -9,6 +9,8 @@ an earlier rule, are suppressed. Everything runs in Spark's own functions.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,14 +35,20 @@ def _all_rules() -> list[tuple[int, str, str, str]]:
     return [(tier, *rule) for tier, table in enumerate((RULES, GENERIC_RULES)) for rule in read_rules(table)]
 
 
-def signs_pattern(rules: list[tuple[int, str, str, str]]) -> str:
-    """Matches every text, in either case, on which one of the rules or base phrases could match."""
-    needed = {"licen"}
+def may_match(text: Column, rules: list[tuple[int, str, str, str]]) -> Column:
+    """False only for texts on which no rule and no base phrase can match.
+
+    Every match of most rules holds "licen"; the others need a word of their
+    keyword. Searching for plain strings is much faster than one expression
+    with all of them.
+    """
+    signs = {"licen"}
     for _, _, keyword, pattern in rules:
-        # Outside optional parts and choices, so any match holds it.
+        # Optional parts and choices do not count.
         if "licen" not in re.sub(r"\([^()]*\)\??", "", pattern):
-            needed.add(max(keyword.split(), key=len))
-    return "(?i)" + "|".join(sorted(needed, key=lambda w: (w != "licen", w)))
+            signs.add(max(keyword.split(), key=len))
+    lower = F.lower(text)
+    return reduce(or_, [F.contains(lower, F.lit(sign)) for sign in sorted(signs, key=lambda s: (s != "licen", s))])
 
 
 def _word_count(text: Column) -> Column:
@@ -111,7 +119,7 @@ def licenses(docs: DataFrame) -> DataFrame:
     rows = rows.select(
         "doc_id",
         F.regexp_count("text", F.lit(_WORD)).cast("bigint").alias("n_words"),
-        F.when(F.col("text").rlike(signs_pattern(_all_rules())), joined).alias("words"),
+        F.when(may_match(F.col("text"), _all_rules()), joined).alias("words"),
     )
     places = [_places(F.col("words"), phrase, label) for phrase, label in BASE_PHRASES.items()]
     rows = rows.select(

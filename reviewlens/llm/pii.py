@@ -13,6 +13,8 @@ only counts per combination.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -41,7 +43,15 @@ _CANDIDATES = {
     "birth_date": r"(?<![\w./-])(?:[0-3]?[0-9][./-][01]?[0-9][./-](?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9])(?![\w/-])",
     "street": r"(?<!\w)[0-9]{1,5} \p{Lu}\p{Ll}{1,20}(?: \p{Lu}\p{Ll}{1,20})? (?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Boulevard|Blvd)(?!\w)",
 }
-_CANDIDATE_HINT = r"[0-9]{3}[-.) ]|[0-9][./-][01]?[0-9][./-][0-9]|[A-Z]{2}[0-9]{2}|[0-9] \p{Lu}|Mr|Ms|Dr|Prof|Herr|Frau|Madame|Monsieur|Señor|[Nn]ame|[Cc]ontact"
+#: What a text must hold for a candidate of each kind: one of some plain strings, or a pattern.
+_CANDIDATE_HINTS: dict[str, tuple[str, ...] | str] = {
+    "person": ("Mr", "Ms", "Dr", "Prof", "Herr", "Frau", "Madame", "Monsieur", "Señor", "ame is ", "ame:", "ontact"),
+    "id_number": "[0-9]{3}-[0-9]{2}-",
+    "iban": "[A-Z]{2}[0-9]{2}",
+    "local_phone": r"[0-9]{3}\)?[ .-][0-9]{3}[ .-]",
+    "birth_date": "[0-9][./-][01]?[0-9][./-][0-9]",
+    "street": r"[0-9] \p{Lu}",
+}
 
 _FIRST_NAMES = (
     "James|Mary|John|Patricia|Robert|Jennifer|Michael|Linda|David|Elizabeth|William|Barbara|Richard|Susan|Joseph|Jessica|"
@@ -127,12 +137,14 @@ def _candidates_of(text: Column, kind: str) -> Column:
         votes = _votes(kind, s["value"], before)
         return F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind"), votes.alias("votes"))
 
-    return F.transform(match_spans(text, F.lit(_CANDIDATES[kind])), judged)
+    hint = _CANDIDATE_HINTS[kind]
+    likely = text.rlike(hint) if isinstance(hint, str) else reduce(or_, [F.contains(text, F.lit(h)) for h in hint])
+    found = F.transform(match_spans(text, F.lit(_CANDIDATES[kind])), judged)
+    return F.when(likely, found).otherwise(F.array().cast(_CANDIDATE))
 
 
 def _candidates(text: Column) -> Column:
-    found = F.concat(*[_candidates_of(text, kind) for kind in _CANDIDATES])
-    return F.when(text.rlike(_CANDIDATE_HINT), found).otherwise(F.array().cast(_CANDIDATE))
+    return F.concat(*[_candidates_of(text, kind) for kind in _CANDIDATES])
 
 
 def estimate(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
