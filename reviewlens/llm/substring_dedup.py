@@ -124,7 +124,7 @@ def _stretches(doc: np.ndarray, start: np.ndarray, window: int) -> pa.RecordBatc
     new = np.ones(len(doc), dtype=bool)
     new[1:] = (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1)
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(doc)) - 1
+    last = np.append(first, len(doc))[1:] - 1
     return pa.record_batch(
         [pa.array(doc[first]), pa.array(start[first], pa.int32()), pa.array(start[last] + window, pa.int32())],
         ["doc_id", "start", "stop"],
