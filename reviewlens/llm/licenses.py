@@ -67,7 +67,7 @@ def _detections(words: Column) -> Column:
             )
             for rank, (tier, label, keyword, pattern) in enumerate(rules)
         ]
-    )
+    )
     gated = F.filter(table, lambda r: F.contains(words, r["keyword"]))
 
     def run(rule: Column) -> Column:
@@ -77,7 +77,7 @@ def _detections(words: Column) -> Column:
                 s["start"].alias("start"), (-s["end"]).alias("neg_end"), rule["tier"].alias("tier"),
                 rule["rank"].alias("rank"), rule["label"].alias("label"),
             ),
-        )
+        )
 
     return F.flatten(F.transform(gated, run))
 

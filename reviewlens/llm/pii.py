@@ -77,7 +77,7 @@ def _passes_luhn(digits: Column) -> Column:
     """Every second digit from the right but one doubled, digits summed, divisible by ten."""
     reverse = F.transform(F.split(F.reverse(digits), ""), lambda d, i: F.when(i % 2 == 0, d.cast("int")).otherwise(
         F.when(d.cast("int") > 4, d.cast("int") * 2 - 9).otherwise(d.cast("int") * 2)
-    ))
+    ))
     return F.aggregate(reverse, F.lit(0), lambda a, d: a + d) % 10 == 0
 
 
@@ -128,7 +128,7 @@ def _votes(kind: str, value: Column, before: Column) -> Column:
     return F.array(
         shape, known, _vote(before.rlike(_FOR)), _vote(F.lit(False), before.rlike(_AGAINST)),
         _vote(before.rlike(r"[:(]\s*$"), before.rlike(r"[0-9]\s*$")),
-    )
+    )
 
 
 def _candidates_of(text: Column, kind: str) -> Column:

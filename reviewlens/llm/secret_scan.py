@@ -46,7 +46,7 @@ COMMON_WORDS = (
     "hello", "freedom", "whatever", "trustno", "qwerty", "access", "love", "pass", "token", "key", "api", "your",
     "here", "placeholder", "redacted", "hidden", "none", "null", "undefined", "default", "guest", "sample", "demo",
     "summer", "winter", "spring", "autumn", "flower", "computer", "internet", "company", "server", "database",
-)
+)
 _LONGEST = 24
 _LEET = str.maketrans("4@301!5$7", "aaeoiisst")
 _ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")

@@ -64,7 +64,7 @@ def validity_intervals(events: DataFrame) -> DataFrame:
         .dropna()
         .groupBy(*key, "day")
         .agg((F.max("action") == "add").alias("listed"))
-    )
+    )
     order = Window.partitionBy(*key).orderBy("day")
     changes = daily.withColumn("was", F.coalesce(F.lag("listed").over(order), F.lit(False))).where("listed <> was")
     return (
@@ -90,7 +90,7 @@ def judge_captures(captures: DataFrame, events: DataFrame) -> DataFrame:
     rows = captures.select(
         F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"),
         F.col("fetched_on").cast("date").alias("fetched_on"),
-    )
+    )
     entries = (
         validity_intervals(events)
         .groupBy("entry")
@@ -115,8 +115,8 @@ def judge_captures(captures: DataFrame, events: DataFrame) -> DataFrame:
                 F.array_min(F.transform(deciding, lambda v: v["valid_from"])).alias("listed_since"),
             )
         ).alias("best")
-    )
+    )
     return rows.join(best, ["url", "fetched_on"], "left").select(
         "page_id", "url", "fetched_on", F.coalesce("best.allowed", F.lit(True)).alias("allowed"),
         "best.entry", "best.lists", "best.listed_since",
-    )
+    )
