@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 REVIEW_KEY = ("category", "reviewerID", "asin")
 
@@ -38,8 +39,22 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     )
 
 
+def keep_lowest_id(df: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """One row per ``keys`` group: the one with the lowest id, for rows of fixed-width columns.
+
+    Rows with equal ids must be copies. Spark runs these aggregates in a hash
+    table, without the sorts that :func:`keep_first` needs before and after the shuffle.
+    """
+    rest = [c for c in df.columns if c not in keys and c != id_column]
+    first = df.groupBy(*keys).agg(F.min(id_column).alias(id_column), *[F.min_by(c, id_column).alias(c) for c in rest])
+    return first.select(*df.columns)
+
+
 def dedup_reviews(raw: DataFrame, keys: Sequence[str] = REVIEW_KEY, order: Sequence[str] = ("review_id",)) -> DataFrame:
     """Keep one review per key, the lowest ``review_id``. Idempotent."""
+    values = [f.dataType for f in raw.schema if f.name not in keys]
+    if tuple(order) == ("review_id",) and all(isinstance(t, (T.NumericType, T.BooleanType)) for t in values):
+        return keep_lowest_id(raw, keys, "review_id")
     return keep_first(raw, keys, order)
 
 

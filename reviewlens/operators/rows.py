@@ -9,10 +9,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Upper bound on the ranges used by dense_index; the offsets table has one row
-# per (group, range), so it stays small enough to broadcast.
-MAX_INDEX_RANGES = 4096
-
 
 def dense_index(
     df: DataFrame,
@@ -20,43 +16,37 @@ def dense_index(
     order: str,
     out: str = "row_index",
     n_ranges: int | None = None,
-    relative_error: float = 0.001,
     bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Number rows ``1..n`` without gaps within ``group``, in ascending ``order``.
 
-    ``order`` must be unique within a group. A window over a whole group would
-    put the group in one task, and ``monotonically_increasing_id`` leaves
-    gaps. Instead the ordering key is cut into ranges at approximate
-    quantiles; rows are numbered within each (group, range) by a window, each
-    range's size is counted, and cumulative offsets over that small
-    (group, range) table are broadcast back. A hot group is spread over all
-    ranges.
-
-    The cut points only have to balance the ranges, so they may come from a
-    cheaper frame with a similar ``order`` column (``bounds_from``, e.g. the
-    raw rows before dedup, which saves computing ``df`` twice).
+    ``order`` must be a number, unique within a group. A window over a whole
+    group would put the group in one task, and ``monotonically_increasing_id``
+    leaves gaps. Instead the span between the smallest and the largest key is
+    cut into equal ranges; rows are numbered within each (group, range) by a
+    window, and each range gets the number of rows before it. A hot group is
+    spread over all ranges. Numbering is right however the keys are spread;
+    evenly spread ones also balance the ranges.
+
+    The two ends may come from a cheaper frame that holds the same keys or
+    more (``bounds_from``, e.g. the raw rows before dedup, which saves
+    computing ``df`` twice).
     """
-    spark = df.sparkSession
     if n_ranges is None:
-        n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_ranges = max(1, min(n_ranges, MAX_INDEX_RANGES))
-    probs = [i / n_ranges for i in range(1, n_ranges)]
+        n_ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     source = bounds_from if bounds_from is not None else df
-    bounds = sorted(set(source.approxQuantile(order, probs, relative_error))) if probs else []
-    bounds = [b for b in bounds if b is not None]
+    low, high = source.agg(F.min(order), F.max(order)).first()
     rng = "__range"
-    if bounds:
-        arr = F.array(*[F.lit(b) for b in bounds])
-        ranged = df.withColumn(rng, F.size(F.filter(arr, lambda b: b <= F.col(order))))
+    if low is None or low == high:
+        ranged = df.withColumn(rng, F.lit(0).cast("bigint"))
     else:
-        ranged = df.withColumn(rng, F.lit(0))
+        ranged = df.withColumn(rng, F.width_bucket(F.col(order), F.lit(float(low)), F.lit(float(high)), F.lit(max(1, n_ranges))))
     within = ranged.withColumn("__pos", F.row_number().over(Window.partitionBy(group, rng).orderBy(order)))
     sizes = ranged.groupBy(group, rng).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(group).orderBy(rng).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
     return (
-        within.join(F.broadcast(offsets), [group, rng])
+        within.join(offsets, [group, rng])
         .withColumn(out, (F.col("__offset") + F.col("__pos")).cast("bigint"))
         .drop(rng, "__pos", "__offset")
     )

@@ -383,7 +383,7 @@ def tokenize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
         "category",
         "review_id",
         tokens("reviewText").alias("tokens"),
-    ).withColumn("n_tokens", F.size("tokens").cast("bigint"))
+    ).withColumn("n_tokens", F.array_size("tokens").cast("bigint"))
 
 
 TOKENIZE_TEXT_SQL = with_stages(

@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from reviewlens.schemas import CATALOG_SCHEMA
 
-# The catalog is a dimension with one row per category; it never grows with the data.
-MAX_CATEGORIES = 10_000
-
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Read the catalog table with its declared schema."""
@@ -19,9 +16,7 @@ def catalog_entries(catalog: DataFrame) -> list[Row]:
     """The catalog rows on the driver, to decide which review inputs to read.
 
     The catalog is metadata, bounded by the number of categories, so it is the
-    one table whose rows may be collected; the size is checked first.
+    one table whose rows may be collected.
     """
-    rows = catalog.select("category", "display_name", "feed_prefix", "review_table").take(MAX_CATEGORIES + 1)
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"category catalog holds more than {MAX_CATEGORIES} rows")
+    rows = catalog.select("category", "display_name", "feed_prefix", "review_table").collect()
     return sorted(rows, key=lambda r: r["category"])

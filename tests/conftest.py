@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("reviews_movies_tv", "reviews_cds_vinyl", "reviews_kindle", "category_catalog", "review_feed")
+TABLES = ("reviews_movies_tv", "reviews_cds_vinyl", "reviews_kindle", "category_catalog", "review_feed", "sales_postings")
 
 
 def data_dir(name: str) -> str:

@@ -38,7 +38,7 @@ def test_scorecard_has_no_join_and_no_text_in_shuffles(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan
     # The dedup pick runs inside each map task before the shuffle.
-    assert "partial_min(" in plan
+    assert "partial_min_by(" in plan and "SortAggregate" not in plan
     inputs = exchange_inputs(df)
     assert len(inputs) == 3
     assert all("reviewText" not in cols for cols in inputs)
@@ -68,4 +68,4 @@ def test_no_job_funnels_review_rows_into_one_partition(spark):
             assert "partial_" in plan, name
     # The recommendation ranks the scorecard, one row per category, in one partition.
     rec = plan_of(review_jobs.category_recommendation(spark, tables))
-    assert "partial_min(" in rec
+    assert "partial_min_by(" in rec
