@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.session import shared_dir
+
 _SPACES = " \t\n\x0b\x0c\r"
 
 
@@ -26,12 +28,15 @@ def exact_duplicates(docs: DataFrame, content_hash: Callable[[Column], Column] =
     bytes themselves, so texts that merely share a hash stay apart. Each map
     task sends one copy of a text, however often it holds it. The rows
     themselves travel without their text and find their group by that hash
-    and the SHA-256 that is returned with them.
+    and the SHA-256 that is returned with them. The groups are written first:
+    a join of two shuffled tables lets Spark split the rows of a large group
+    between tasks.
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256``, one row per
     input row. Rows that repeat the doc_id that stays are all marked as kept.
     Other columns are not read; an empty table gives no rows.
     """
+    shared_dir(docs.sparkSession)
     plain = without_spaces(F.col("text").cast("string"))
     rows = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
@@ -44,6 +49,7 @@ def exact_duplicates(docs: DataFrame, content_hash: Callable[[Column], Column] =
         texts.select("hash", F.sha2("plain", 256).alias("text_sha256"), "n_chars", "first_id", "n")
         .groupBy("hash", "text_sha256")
         .agg(F.max_by("first_id", best).alias("keep_id"), F.sum("n").alias("group_size"))
+        .checkpoint()
     )
     return (
         rows.select("doc_id", "hash", F.sha2("plain", 256).alias("text_sha256"))
