@@ -211,7 +211,8 @@ def repeated_stretches(docs: DataFrame, window_words: int = 50, bucket_limit: in
     single = packed(f"size > {bucket_limit}").mapInArrow(
         _single_windows(window_words), "doc_id bigint, start int, one bigint, two bigint"
     )
-    firsts = single.groupBy("one", "two").agg(F.min("doc_id").alias("first_id"))
+    # Written, so that the join below has two shuffled sides and Spark can split a window that very many documents hold.
+    firsts = single.groupBy("one", "two").agg(F.min("doc_id").alias("first_id")).checkpoint()
     late = single.join(firsts, ["one", "two"]).where("doc_id > first_id")
     return bucketed.unionByName(late.select("doc_id", "start", (F.col("start") + window_words).alias("stop")))
 
