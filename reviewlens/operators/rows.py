@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -70,20 +69,17 @@ def bind_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 
 
 @contextmanager
-def materialized(df: DataFrame, name: str, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
-    """Keep a stage under a name for several reports, then release it.
+def stored_stage(df: DataFrame, name: str, path: str) -> Iterator[DataFrame]:
+    """Keep a stage under a name for several reports, then release the name.
 
-    The stage is cached (memory, spilling to disk; lost blocks are recomputed
-    from lineage) and registered as a temporary view; inside the block
-    ``spark.table(name)`` reads it back. On exit the view is dropped and the
-    cache freed.
+    The stage is written to ``path``, a new folder on shared storage, and
+    registered as a temporary view; inside the block ``spark.table(name)``
+    reads it back. A name that is taken raises an error.
     """
     spark: SparkSession = df.sparkSession
-    stage = df.persist(level)
+    df.write.parquet(path)
+    spark.read.parquet(path).createTempView(name)
     try:
-        stage.count()
-        stage.createOrReplaceTempView(name)
         yield spark.table(name)
     finally:
         spark.catalog.dropTempView(name)
-        stage.unpersist()

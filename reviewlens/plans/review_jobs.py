@@ -8,7 +8,7 @@ same tables; the test suite compares the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.sampling import in_sample
@@ -17,7 +17,7 @@ from reviewlens.operators import metrics
 from reviewlens.operators.dedup import dedup_audit as _dedup_audit
 from reviewlens.operators.dedup import dedup_reviews as _dedup
 from reviewlens.operators.dedup import duplicate_key_groups as _duplicate_key_groups
-from reviewlens.operators.rows import bind_by_key, dense_index, first_rows, materialized
+from reviewlens.operators.rows import bind_by_key, dense_index, first_rows, stored_stage
 from reviewlens.plans import scorecard as _scorecard
 from reviewlens.plans.review_sql import TOKENS_SQL, with_stages
 from reviewlens.plans.stages import (
@@ -30,6 +30,7 @@ from reviewlens.plans.stages import (
     scored_features,
     with_votes,
 )
+from reviewlens.session import run_dir
 from reviewlens.sources.reviews import RAW_COLUMNS, load_category_reviews
 
 # Default sample for a trial run of the word counts: fraction and seed.
@@ -299,22 +300,17 @@ def bind_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 BIND_COLUMNS_SQL = with_stages("SELECT category, review_id, helpfulness, word_count FROM features")
 
 
-def materialize_stage(spark: SparkSession, tables_dir: str, name: str = "review_features_stage") -> DataFrame:
-    """The feature stage kept under a name, read back by name, then released.
+def materialize_stage(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
+    """The feature stage stored once, read back by name, then the name released.
 
-    The rows read back are checkpointed into the shared checkpoint folder
-    before the name and cache are released, so the result does not depend on
-    the released stage.
+    The stage is a Parquet table below the shared checkpoint folder, so the
+    rows returned stay readable after the name is gone. Without a ``name``,
+    each run takes one of its own, and runs in one session do not meet.
     """
-    from reviewlens.session import shared_dir
-
-    shared_dir(spark)
-    feats = _review_features(_raw(spark, tables_dir))
-    with materialized(feats, name) as stage:
-        back = spark.table(name).select(*FEATURE_COLUMNS)
-        kept = back.checkpoint(eager=True)
-    del stage
-    return kept
+    path = run_dir(spark, "feature-stage")
+    name = name or path.rsplit("/", 1)[1].replace("-", "_")
+    with stored_stage(_review_features(_raw(spark, tables_dir)), name, path) as stage:
+        return stage.select(*FEATURE_COLUMNS)
 
 
 MATERIALIZE_STAGE_SQL = REVIEW_FEATURES_SQL
@@ -410,9 +406,13 @@ FROM (SELECT category, review_id, {TOKENS_SQL} AS tokens FROM eligible) e,
 def sampled_word_counts(
     spark: SparkSession, tables_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """Word counts of a seeded sample of eligible reviews (the trial run)."""
-    feats = _review_features(_raw(spark, tables_dir))
-    return feats.where(in_sample("review_id", fraction, seed)).select("category", "review_id", "word_count")
+    """Word counts of a seeded sample of eligible reviews (the trial run).
+
+    Only sampled reviews keep their text, so no other review's words are counted.
+    """
+    sampled = in_sample("review_id", fraction, seed)
+    raw = _raw(spark, tables_dir).withColumn("reviewText", F.when(sampled, F.col("reviewText")))
+    return _review_features(raw).where(sampled).select("category", "review_id", "word_count")
 
 
 SAMPLED_WORD_COUNTS_SQL = with_stages(
@@ -548,46 +548,44 @@ def category_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``n`` holds a count and ``value`` a mean, share or percentage; ``label``
     names the rating, bucket or bin.
 
-    The sections prune different columns, so Spark would plan a scan and a
-    dedup shuffle for each. Instead the narrow, text-free deduplicated stage
-    is checkpointed once into the shared checkpoint folder (a reliable copy
-    that survives lost executors) and every section reads it.
+    The narrow, text-free deduplicated stage is written once as Parquet below
+    the shared checkpoint folder, so lost executors cost no recomputation and
+    each of its five readers takes only the columns that it needs.
     """
-    from reviewlens.session import shared_dir
-
-    shared_dir(spark)
-    feats = scored_features(_raw(spark, tables_dir)).checkpoint(eager=True)
+    path = run_dir(spark, "category-analysis")
+    scored_features(_raw(spark, tables_dir)).write.parquet(path)
+    feats = spark.read.parquet(path)
     elig = eligible(feats)
 
-    def section(df: DataFrame, name: str, label, n, value) -> DataFrame:
-        return df.select(
-            "category",
+    def row(name: str, label: Column, n: Column, value: Column) -> Column:
+        return F.struct(
             F.lit(name).alias("section"),
-            (label if label is not None else F.lit(None)).cast("string").alias("label"),
-            (n if n is not None else F.lit(None)).cast("bigint").alias("n"),
-            (value if value is not None else F.lit(None)).cast("double").alias("value"),
+            label.cast("string").alias("label"),
+            n.cast("bigint").alias("n"),
+            value.cast("double").alias("value"),
         )
 
-    card = _scorecard.scorecard_from_features(feats)
+    none = F.lit(None)
+    totals = F.array(
+        row("reviews", none, F.col("n_reviews"), none),
+        row("reviewers", none, F.col("n_reviewers"), none),
+        row("eligible_reviews", none, F.col("n_eligible"), none),
+        row("mean_word_count", none, none, F.col("avg_word_count")),
+        row("satisfaction", none, F.col("n_positive"), F.col("satisfaction_pct")),
+    )
+
+    def section(df: DataFrame, name: str, label: str, value: Column) -> DataFrame:
+        return df.select("category", F.inline(F.array(row(name, F.col(label), F.col("n_reviews"), value))))
+
     shares = metrics.rating_share(metrics.rating_distribution(feats))
-    by_rating = metrics.helpfulness_by_rating(elig)
-    by_length = metrics.helpfulness_by_length(elig)
-    hist = metrics.word_count_histogram(elig)
-    parts = [
-        section(card, "reviews", None, F.col("n_reviews"), None),
-        section(card, "reviewers", None, F.col("n_reviewers"), None),
-        section(card, "eligible_reviews", None, F.col("n_eligible"), None),
-        section(shares, "rating_share", F.col("overall"), F.col("n_reviews"), F.col("share_pct")),
-        section(by_rating, "helpfulness_by_rating", F.col("overall"), F.col("n_reviews"), F.col("avg_helpfulness")),
-        section(by_length, "helpfulness_by_length", F.col("bucket_label"), F.col("n_reviews"), F.col("avg_helpfulness")),
-        section(card, "mean_word_count", None, None, F.col("avg_word_count")),
-        section(hist, "word_count_histogram", F.col("bin_center"), F.col("n_reviews"), None),
-        section(card, "satisfaction", None, F.col("n_positive"), F.col("satisfaction_pct")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return (
+        _scorecard.scorecard_from_features(feats)
+        .select("category", F.inline(totals))
+        .unionByName(section(shares, "rating_share", "overall", F.col("share_pct")))
+        .unionByName(section(metrics.helpfulness_by_rating(elig), "helpfulness_by_rating", "overall", F.col("avg_helpfulness")))
+        .unionByName(section(metrics.helpfulness_by_length(elig), "helpfulness_by_length", "bucket_label", F.col("avg_helpfulness")))
+        .unionByName(section(metrics.word_count_histogram(elig), "word_count_histogram", "bin_center", none))
+    )
 
 
 CATEGORY_ANALYSIS_SQL = with_stages(
@@ -665,8 +663,9 @@ def top_products(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame
     lands whole in one task.
     """
     raw = _raw(spark, tables_dir).select("category", "review_id", "reviewerID", "asin")
+    # A deduplicated product holds each reviewer once, so counting them needs no distinct.
     per_product = _dedup(raw).groupBy("category", "asin").agg(
-        F.count(F.lit(1)).alias("n_reviews"), F.count_distinct("reviewerID").alias("n_reviewers")
+        F.count(F.lit(1)).alias("n_reviews"), F.count("reviewerID").alias("n_reviewers")
     )
     ranked = first_rows(per_product, "category", [F.desc("n_reviews"), F.asc_nulls_last("asin")], n)
     w = Window.partitionBy("category").orderBy(F.desc("n_reviews"), F.asc_nulls_last("asin"))

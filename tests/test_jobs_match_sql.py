@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reviewlens.plans import feed_jobs, market_jobs, review_jobs
+from reviewlens.plans import feed_jobs, insight_jobs, market_jobs, review_jobs
 from tests.conftest import data_dir, duck, rows_of, sql_rows
 
 CASES = {name: (fn, sql) for name, (fn, sql) in review_jobs.JOBS.items() if sql is not None}
@@ -16,6 +16,9 @@ CASES.update(
         "feed_arrival_lag": (feed_jobs.feed_arrival_lag, feed_jobs.FEED_ARRIVAL_LAG_SQL),
         "feed_freshness_by_file": (feed_jobs.feed_freshness_by_file, feed_jobs.FEED_FRESHNESS_BY_FILE_SQL),
         "sales_proxy_check": (market_jobs.sales_proxy_check, market_jobs.SALES_PROXY_CHECK_SQL),
+        "helpfulness_drivers": (insight_jobs.helpfulness_drivers, insight_jobs.HELPFULNESS_DRIVERS_SQL),
+        "satisfaction_words": (insight_jobs.satisfaction_words, insight_jobs.SATISFACTION_WORDS_SQL),
+        "reviewer_retention": (insight_jobs.reviewer_retention, insight_jobs.REVIEWER_RETENTION_SQL),
         "audience_overlap": (market_jobs.audience_overlap, market_jobs.AUDIENCE_OVERLAP_SQL),
         "refreshed_category_scorecard": (
             feed_jobs.refreshed_category_scorecard,
