@@ -1,7 +1,10 @@
 """From raw documents to token ids: the stages that prepare a training corpus.
 
 Every stage takes (spark, docs, tables_dir) and works on all rows that the one
-before it kept. ``run`` writes each stage's result below the session's shared
+before it kept. A null text counts as empty. Rows without a doc_id cannot be
+named by a decision and always stay; rows that share a doc_id stay or go
+together. Other columns pass unchanged, whatever their names; an empty table
+gives an empty one. ``run`` writes each stage's result below the session's shared
 folder and reads it back, so a lost executor never costs more than one stage.
 """
 
@@ -41,7 +44,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents with their token ids, and whether these decode to the very text."""
+    """The documents with their token ids, and whether these decode to the very text.
+
+    Adds ``token_ids``, ``n_tokens`` and ``round_trip``; columns of these names, and one called ``decoded``, are replaced.
+    """
     path = vocabulary_path()
     coded = byte_bpe.with_decoded(byte_bpe.with_token_ids(docs, path), path)
     same = F.col("decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
