@@ -42,7 +42,7 @@ def _of_kind(spans: str, kind: str) -> Column:
 
 
 def find_secrets(spark: SparkSession, tables: str) -> DataFrame:
-    """Secrets of every document: counts of the fixed shapes, their digest, and all spans."""
+    """Secrets of every document: counts of the fixed shapes, their digest, all spans, and ``start:end:cost`` of each credential value."""
     found = secret_scan.secrets(_table(spark, tables, "documents"), vocabulary_path())
     fixed = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.KINDS))
     return found.select(
@@ -50,6 +50,7 @@ def find_secrets(spark: SparkSession, tables: str) -> DataFrame:
         *[_of_kind("secrets", kind).alias(f"n_{kind}") for kind in secret_scan.KINDS],
         F.sha2(_written(fixed), 256).alias("base_sha256"),
         _written(F.col("secrets")).alias("spans"),
+        F.array_join(F.transform("credentials", lambda c: F.concat_ws(":", c["start"], c["end"], F.round(c["cost"], 2))), ",").alias("guess_costs"),
     )
 
 

@@ -29,9 +29,11 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 
 # Wider context than the fixed shapes have: other names of credentials, "is" as
 # a sign of assignment, and values with any characters but white space and quotes.
+# Whatever ``_ASSIGN`` takes for a value is part of one here.
 _CONTEXT = re.compile(
-    r"(?<![a-z])(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[_ -]?key|private[_ -]?key|login|pin)"
-    r"[\"']?\x20{0,3}(?:[:=]|\x20is\x20)\x20{0,3}[\"'`]?([^\s\"'`<>]{6,256})",
+    r"(?:password|passwd|secret|token|api_?key"
+    r"|(?<![a-z])(?:pass(?:phrase|code)?|pwd|credentials?|api[ -]key|private[_ -]?key|login|pin))"
+    r"[\"']?\x20*(?:[:=]|(?<=\x20)is\x20)\x20*[\"'`]?([^\s\"'`<>]{6,256})",
     re.ASCII | re.IGNORECASE,
 )
 _CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "credential", "api", "private", "login", "pin")
@@ -88,7 +90,7 @@ def guess_cost(value: str, words: dict[str, int]) -> float:
     block of the same span, a walk over neighbouring keys, or one character of
     brute force. Each further span also costs the choice of its kind.
     """
-    n, low = len(value), value.lower()
+    n, low = len(value), "".join(c.lower()[0] for c in value)  # as long as the value, whatever its characters
     plain = low.translate(_LEET)
     best = [0.0] + [math.inf] * n
     kind_cost = math.log10(5)
@@ -119,13 +121,15 @@ def guess_cost(value: str, words: dict[str, int]) -> float:
     return best[n]
 
 
-def find_secrets(text: str | None, words: dict[str, int]) -> list[tuple[str, int, int]]:
-    """(kind, start, end) of each secret in the whole text, by start, then kind; characters, end exclusive.
+def credential_values(text: str | None, words: dict[str, int]) -> list[tuple[int, int, float]]:
+    """(start, end, guess cost) of every value in credential context, in order; characters, end exclusive."""
+    low = (text or "").lower()
+    if not any(w in low for w in _CONTEXT_WORDS):
+        return []
+    return [(*m.span(1), guess_cost(m[1], words)) for m in _CONTEXT.finditer(text)]
 
-    Kinds ``assign``, ``access`` and ``hex`` are fixed shapes; ``guess`` is a
-    value in credential context whose guess cost reaches MIN_GUESSES and that
-    no fixed shape covers.
-    """
+
+def _spans(text: str | None, values: list[tuple[int, int, float]]) -> list[tuple[str, int, int]]:
     text = text or ""
     found: list[tuple[int, int, int, str]] = []
     low = text.lower()
@@ -134,19 +138,28 @@ def find_secrets(text: str | None, words: dict[str, int]) -> list[tuple[str, int
     if "AKIA" in text:
         found += [(m.start(), 1, m.end(), "access") for m in _ACCESS.finditer(text) if m.end() - m.start() >= 16]
     found += [(m.start(), 2, m.end(), "hex") for m in _HEX.finditer(text)]
-    if any(w in low for w in _CONTEXT_WORDS):
-        fixed = list(found)
-        for m in _CONTEXT.finditer(text):
-            start, end = m.span(1)
-            covered = any(a < end and start < b for a, _, b, _ in fixed)
-            if not covered and guess_cost(m[1], words) >= MIN_GUESSES:
-                found.append((start, 3, end, "guess"))
+    fixed = list(found)
+    for start, end, cost in values:
+        if cost >= MIN_GUESSES and not any(a <= start and end <= b for a, _, b, _ in fixed):
+            found.append((start, 3, end, "guess"))
     return [(kind, start, end) for start, _, end, kind in sorted(found)]
 
 
+def find_secrets(text: str | None, words: dict[str, int]) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of each secret in the whole text, by start, then kind; characters, end exclusive.
+
+    Kinds ``assign``, ``access`` and ``hex`` are fixed shapes; ``guess`` is a
+    value in credential context whose guess cost reaches MIN_GUESSES and that
+    no single fixed shape holds whole.
+    """
+    return _spans(text, credential_values(text, words))
+
+
 def secrets(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``doc_id`` and ``secrets``, an array of (kind, start, end), for every row of ``docs`` (``doc_id``, ``text``).
+    """``doc_id, secrets, credentials`` for every row of ``docs`` (``doc_id``, ``text``).
 
+    ``secrets`` is an array of (kind, start, end); ``credentials`` holds every
+    value in credential context as (start, end, cost), secret or easy to guess.
     ``ranks_path`` names a tokenizer's ``.tiktoken`` file, whose order of tokens
     ranks the words that are easy to guess. Null and empty texts have no
     secrets. Repeated rows come back as often as given;
@@ -156,11 +169,16 @@ def secrets(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
-        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+        span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+        scored = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("cost", pa.float64())]))
         for batch in batches:
-            rows = [[dict(zip(("kind", "start", "end"), s, strict=True)) for s in find_secrets(t.as_py(), words)] for t in batch["text"]]
-            yield pa.record_batch([batch["doc_id"], pa.array(rows, kind)], ["doc_id", "secrets"])
+            texts = batch["text"].to_pylist()
+            values = [credential_values(t, words) for t in texts]
+            spans = [[dict(zip(("kind", "start", "end"), s, strict=True)) for s in _spans(t, v)] for t, v in zip(texts, values, strict=True)]
+            costs = [[dict(zip(("start", "end", "cost"), v, strict=True)) for v in row] for row in values]
+            yield pa.record_batch([batch["doc_id"], pa.array(spans, span), pa.array(costs, scored)], ["doc_id", "secrets", "credentials"])
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, "doc_id bigint, secrets array<struct<kind: string, start: int, end: int>>"
+        run,
+        "doc_id bigint, secrets array<struct<kind: string, start: int, end: int>>, credentials array<struct<start: int, end: int, cost: double>>",
     )
