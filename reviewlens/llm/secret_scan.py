@@ -33,7 +33,7 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _CONTEXT = re.compile(
     r"(?:password|passwd|secret|token|api_?key"
     r"|(?<![a-z])(?:pass(?:phrase|code)?|pwd|credentials?|api[ -]key|private[_ -]?key|login|pin))"
-    r"[\"']?\x20*(?:[:=]|(?<=\x20)is\x20)\x20*[\"'`]?([^\s\"'`<>]{6,256})",
+    r"[\"']?\x20*(?:[:=]|(?<=\x20)is\x20)\x20*[\"'`]?([^\s\"'`<>]{6,})",
     re.ASCII | re.IGNORECASE,
 )
 _CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "credential", "api", "private", "login", "pin")
@@ -81,6 +81,22 @@ def _brute_force(char: str) -> float:
     return _COSTS["digit" if char.isdigit() else "letter" if char.isascii() and char.isalpha() else "other"]
 
 
+def _reach(best: list[float], run: tuple[int, int, float], start: int, cost: float, step: int, least: int) -> tuple[int, int, float]:
+    """Offer every end of a run, from ``least`` characters after ``start``, at ``cost`` and the logarithm of the steps to it.
+
+    ``run`` is (end, earlier start, its cost). The logarithms of two starts draw
+    closer with every step, so from where the earlier one is cheaper it stays
+    cheaper, and the rest can be left to it. Returns the run with the start that later ones have to beat.
+    """
+    end, other, other_cost = run
+    for j in range(start + least, end + 1, step):
+        now = cost + math.log10((j - start) // step)
+        if other_cost + math.log10(max(1, (j - other) // step)) <= now:
+            break
+        best[j] = min(best[j], now)
+    return run if other_cost <= cost else (end, start, cost)
+
+
 def guess_cost(value: str, words: dict[str, int]) -> float:
     """The least number of guesses that lead to ``value``, as a power of ten; 0 for an empty value.
 
@@ -94,6 +110,8 @@ def guess_cost(value: str, words: dict[str, int]) -> float:
     plain = low.translate(_LEET)
     best = [0.0] + [math.inf] * n
     kind_cost = math.log10(5)
+    walk = (0, 0, math.inf)
+    repeats: dict[tuple[int, int], tuple[int, int, float]] = {}
 
     for i in range(n):
         here = best[i]
@@ -107,17 +125,23 @@ def guess_cost(value: str, words: dict[str, int]) -> float:
         date = _DATE.match(value, i)
         if date:
             best[date.end()] = min(best[date.end()], here + math.log10(36525 if date.end() - i > 7 else 1200))
-        j = i + 1
-        while j < n and (low[j - 1], low[j]) in _NEAR:
-            j += 1
-            if j - i >= 3:
-                best[j] = min(best[j], here + math.log10(48 * (j - i) * 3))
+        if walk[0] <= i:
+            j = i + 1
+            while j < n and (low[j - 1], low[j]) in _NEAR:
+                j += 1
+            walk = (j, i, math.inf)
+        walk = _reach(best, walk, i, here + math.log10(48 * 3), 1, 3)
         for size in range(1, min(8, (n - i) // 2) + 1):
-            j = i + size
-            while low[j : j + size] == low[i : i + size]:
-                j += size
-                block = sum(map(_brute_force, value[i : i + size]))
-                best[j] = min(best[j], here + block + math.log10((j - i) // size))
+            if low[i : i + size] != low[i + size : i + 2 * size]:
+                continue
+            run = repeats.get((size, i % size), (0, 0, math.inf))
+            if run[0] <= i:
+                j = i + 2 * size
+                while low[j : j + size] == low[i : i + size]:
+                    j += size
+                run = (j, i, math.inf)
+            block = sum(map(_brute_force, value[i : i + size]))
+            repeats[size, i % size] = _reach(best, run, i, here + block, size, 2 * size)
     return best[n]
 
 
