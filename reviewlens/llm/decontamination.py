@@ -10,6 +10,7 @@ substitutions are tolerated up to a limit.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,22 @@ FILTER_SLOTS = 1 << 24
 _SEED_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
+def short_masks(length: int) -> list[tuple[int, ...]]:
+    """Masks for an item of fewer than SPAN_WORDS words, laid at its first word.
+
+    The words are cut into three more groups than words may differ, and every
+    mask looks at three groups. Wherever the differing words are, three groups
+    are free of them, so one mask sees only equal words.
+    """
+    differ = max(n for n in range(length) if (length - n) / length >= MIN_EQUAL)
+    groups = np.array_split(np.arange(length), differ + 3)
+    return [tuple(np.concatenate(seen).tolist()) for seen in combinations(groups, 3)]
+
+
+#: Every mask with the length of the items that it is for; None stands for SPAN_WORDS and more.
+_ALL_MASKS = [(None, mask) for mask in MASKS] + [(n, mask) for n in range(1, SPAN_WORDS) for mask in short_masks(n)]
+
+
 def seed_hashes(hashes: np.ndarray, mask: tuple[int, ...], number: int) -> np.ndarray:
     """The mask's hash at every place where its whole span fits."""
     places = len(hashes) - max(mask)
@@ -48,27 +65,52 @@ def _fold(column: pa.Array) -> Iterator[tuple[int, Words]]:
         yield at, Words(LOWER[data], offsets, ALPHANUMERIC)
 
 
-def _seeds(key: str, slots: np.ndarray | None):
-    """Rows (key, place, hash) of every seed, or of those whose slot is set."""
+def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (item_id, place, seed, mask) of the seeds by which each item can be found."""
+    for batch in batches:
+        for at, words in _fold(batch["text"]):
+            hashes, text, n_words = words.hashes(), words.text_of(), np.diff(words.first)
+            for number, (length, mask) in enumerate(_ALL_MASKS):
+                seeds = seed_hashes(hashes, mask, number)
+                if not len(seeds):
+                    continue
+                if length is None:
+                    fits = (text[: len(seeds)] == text[max(mask) :]) & (n_words[text[: len(seeds)]] >= SPAN_WORDS)
+                    found = np.flatnonzero(fits)
+                else:
+                    found = words.first[:-1][n_words == length]
+                yield pa.record_batch(
+                    [
+                        batch["item_id"].take(pa.array(text[found] + at)),
+                        pa.array(found - words.first[text[found]], pa.int32()),
+                        pa.array(seeds[found].view(np.int64)),
+                        pa.array(np.full(len(found), number), pa.int32()),
+                    ],
+                    ["item_id", "place", "seed", "mask"],
+                )
+
+
+def _document_seeds(slots: np.ndarray, numbers: list[int]):
+    """Rows (doc_id, place, seed) of the seeds of some masks whose slot is set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, words in _fold(batch["text"]):
                 hashes, text = words.hashes(), words.text_of()
-                for number, mask in enumerate(MASKS):
+                for number in numbers:
+                    mask = _ALL_MASKS[number][1]
                     seeds = seed_hashes(hashes, mask, number)
                     chosen = text[: len(seeds)] == text[max(mask) :] if len(seeds) else np.zeros(0, dtype=bool)
-                    if slots is not None:
-                        slot = (seeds & np.uint64(FILTER_SLOTS - 1)).astype(np.int64)
-                        chosen &= (slots[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+                    slot = (seeds & np.uint64(FILTER_SLOTS - 1)).astype(np.int64)
+                    chosen &= (slots[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
                     found = np.flatnonzero(chosen)
                     yield pa.record_batch(
                         [
-                            batch[key].take(pa.array(text[found] + at)),
+                            batch["doc_id"].take(pa.array(text[found] + at)),
                             pa.array(found - words.first[text[found]], pa.int32()),
                             pa.array(seeds[found].view(np.int64)),
                         ],
-                        [key, "place", "seed"],
+                        ["doc_id", "place", "seed"],
                     )
 
     return run
@@ -120,8 +162,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Words are runs of digits, letters and characters beyond ASCII, A-Z
     lower-cased. A document holds a passage of an item if, at some alignment,
     at least MIN_EQUAL of SPAN_WORDS consecutive words (of all words, if the
-    item has fewer) are equal. An item of fewer than eight words is too short to
-    be found.
+    item has fewer) are equal. So an item of fewer than five words has to be there
+    word for word. An item without words is never found.
 
     Returns ``doc_id, item_id, equal_share, first_word``: one row per document
     and item, with the best span's share and its first word in the document.
@@ -138,15 +180,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null")
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), F.col("text").cast("string").alias("item"))
     items = items.where("item_id is not null and item is not null").distinct()
-    known = items.withColumnRenamed("item", "text").mapInArrow(_seeds("item_id", None), "item_id bigint, place int, seed bigint")
+    known = items.withColumnRenamed("item", "text").mapInArrow(_item_seeds, "item_id bigint, place int, seed bigint, mask int")
     bits = spark.sparkContext.broadcast(_filter_bits(known))
+    numbers = sorted(r["mask"] for r in known.select("mask").distinct().collect())  # at most one row for each mask
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _seeds("doc_id", bits.value)(batches)
+        yield from _document_seeds(bits.value, numbers)(batches)
 
     met = (
         docs.mapInArrow(run, "doc_id bigint, place int, seed bigint")
-        .join(known.withColumnRenamed("place", "item_place"), "seed")
+        .join(known.select("item_id", F.col("place").alias("item_place"), "seed"), "seed")
         .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
         .distinct()
         .join(items, "item_id")
