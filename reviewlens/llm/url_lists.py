@@ -21,10 +21,18 @@ def normal_host(url: Column) -> Column:
     return F.regexp_replace(host, r"^www\.|\.$", "")
 
 
+def normal_entry(entry: Column) -> Column:
+    """A list entry as ``url_keys`` writes it: the host by the rule of ``normal_host``, the path as it stands, no bare slash."""
+    start = r"^(?i:[a-z][a-z0-9+.-]*:)?//"
+    url = F.when(entry.rlike(start), entry).otherwise(F.concat(F.lit("//"), entry))
+    rest = F.regexp_extract(url, start + r"[^/?#]*((?s:.*))$", 1)
+    return F.concat(normal_host(url), F.when(rest == "/", "").otherwise(rest))
+
+
 def url_keys(url: Column) -> Column:
     """Entries that would cover a URL: its host, each parent domain, and host plus each leading part of the path.
 
-    Path entries end with a slash or are the whole path; query and fragment do not matter.
+    Path entries end with a slash or are the whole path, in the URL's own case; query and fragment do not matter.
     """
     host = normal_host(url)
     labels = F.split(host, r"\.")
@@ -47,7 +55,7 @@ def url_keys(url: Column) -> Column:
 def validity_intervals(events: DataFrame) -> DataFrame:
     """``list_name, entry, verdict, valid_from, valid_to`` (exclusive) from dated events.
 
-    ``events`` has ``list_name``, ``entry`` (a host, or host and path),
+    ``events`` has ``list_name``, ``entry`` (a host, or host and path; it comes back as ``normal_entry`` writes it),
     ``verdict`` (``block`` or ``allow``), ``action`` (``add`` or ``remove``) and
     ``listed_on``. Of several events of an entry on one day a removal counts.
     Repeated additions go on with the interval that is open. Events with a null
@@ -57,7 +65,7 @@ def validity_intervals(events: DataFrame) -> DataFrame:
     key = ("list_name", "entry", "verdict")
     daily = (
         events.select(
-            F.col("list_name").cast("string"), F.lower("entry").alias("entry"), F.lower("verdict").alias("verdict"),
+            F.col("list_name").cast("string"), normal_entry(F.col("entry").cast("string")).alias("entry"), F.lower("verdict").alias("verdict"),
             F.col("listed_on").cast("date").alias("day"), F.lower("action").alias("action"),
         )
         .where("action in ('add', 'remove')")
