@@ -34,16 +34,26 @@ _BASE = {
 #: What a text must hold for a valid match of each shape; spares other texts the full pattern.
 _HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){13}", "phone": r"\+[0-9]"}
 
+_FIRST_NAMES = (
+    "James|Mary|John|Patricia|Robert|Jennifer|Michael|Linda|David|Elizabeth|William|Barbara|Richard|Susan|Joseph|Jessica|"
+    "Thomas|Sarah|Charles|Karen|Anna|Maria|Peter|Paul|Hans|Klaus|Sabine|Monika|Jean|Pierre|Marie|Sophie|Luis|Carmen|Juan|Ana|"
+    "José|Carlos|Laura|Daniel|Emma|Julia|Martin|Andrea|Nicole|Alice|Jane|Anne"
+)
+_CAPITALISED = r"\p{Lu}\p{L}*(?:['’-]\p{Lu}\p{L}*)*"
+#: A known first name and one or two capitalised words. Looking for a capital first spares most places the list.
+_FULL_NAME = rf"(?<![\w\p{{L}}])(?=\p{{Lu}})(?:{_FIRST_NAMES})(?: {_CAPITALISED}){{1,2}}"
+
 #: Looser candidates by kind.
 _CANDIDATES = {
-    "person": r"(?<![\w.])(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Madame|Monsieur|Señor|Señora|[Nn]ame(?: is|:)|[Cc]ontact:?)\.? \p{Lu}\p{Ll}{1,20}(?: \p{Lu}\p{Ll}{1,20}){0,2}",
+    "person": r"(?<![\w.])(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Madame|Monsieur|Señor|Señora|[Nn]ame(?: is|:)|[Cc]ontact:?)\.? \p{Lu}\p{Ll}{1,20}(?: \p{Lu}\p{Ll}{1,20}){0,2}|"
+    + _FULL_NAME,
     "id_number": r"(?<![\w.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
-    "iban": r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    "iban": r"(?<!\w)[A-Z]{2}[0-9]{2}(?:(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?|(?: ?[A-Z0-9]{4}){2} ?[A-Z0-9]{3})(?!\w)",
     "local_phone": r"(?<![\w+.(-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\w-])",
     "birth_date": r"(?<![\w./-])(?:[0-3]?[0-9][./-][01]?[0-9][./-](?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9])(?![\w/-])",
     "street": r"(?<!\w)[0-9]{1,5} \p{Lu}\p{Ll}{1,20}(?: \p{Lu}\p{Ll}{1,20})? (?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Boulevard|Blvd)(?!\w)",
 }
-#: What a text must hold for a candidate of each kind: one of some plain strings, or a pattern.
+#: What a text must hold for a candidate of each kind: one of some plain strings, or a pattern. A full name will do too.
 _CANDIDATE_HINTS: dict[str, tuple[str, ...] | str] = {
     "person": ("Mr", "Ms", "Dr", "Prof", "Herr", "Frau", "Madame", "Monsieur", "Señor", "ame is ", "ame:", "ontact"),
     "id_number": "[0-9]{3}-[0-9]{2}-",
@@ -53,11 +63,6 @@ _CANDIDATE_HINTS: dict[str, tuple[str, ...] | str] = {
     "street": r"[0-9] \p{Lu}",
 }
 
-_FIRST_NAMES = (
-    "James|Mary|John|Patricia|Robert|Jennifer|Michael|Linda|David|Elizabeth|William|Barbara|Richard|Susan|Joseph|Jessica|"
-    "Thomas|Sarah|Charles|Karen|Anna|Maria|Peter|Paul|Hans|Klaus|Sabine|Monika|Jean|Pierre|Marie|Sophie|Luis|Carmen|Juan|Ana|"
-    "José|Carlos|Laura|Daniel|Emma|Julia|Martin|Andrea|Nicole|Alice|Jane|Anne"
-)
 _COUNTRIES = "AT|BE|CH|CZ|DE|DK|ES|FI|FR|GB|GR|HU|IE|IT|LU|NL|NO|PL|PT|RO|SE|SK"
 #: Words before a candidate that speak for personal data, and against it.
 _FOR = r"(?i)(?:name|contact|call|tel|phone|mobile|fax|ssn|social security|passport|iban|account|born|birth|dob|address|lives? (?:at|in)|resid)[^.\n]*$"
@@ -139,6 +144,8 @@ def _candidates_of(text: Column, kind: str) -> Column:
 
     hint = _CANDIDATE_HINTS[kind]
     likely = text.rlike(hint) if isinstance(hint, str) else reduce(or_, [F.contains(text, F.lit(h)) for h in hint])
+    if kind == "person":
+        likely |= text.rlike(_FULL_NAME)
     found = F.transform(match_spans(text, F.lit(_CANDIDATES[kind])), judged)
     return F.when(likely, found).otherwise(F.array().cast(_CANDIDATE))
 
