@@ -1,9 +1,9 @@
 """From raw documents to token ids: the stages that prepare a training corpus.
 
 Every stage takes (spark, docs, tables_dir) and works on all rows that the one
-before it kept. A null text counts as empty. Rows without a doc_id cannot be
-named by a decision and always stay; rows that share a doc_id stay or go
-together. Other columns pass unchanged, whatever their names; an empty table
+before it kept. A null text counts as empty. The first stage numbers the rows
+and the last one drops the numbers; stages decide about each row by its number,
+so rows without a doc_id, or with a repeated one, are judged like all others. Other columns pass unchanged, whatever their names; an empty table
 gives an empty one. ``run`` writes each stage's result below the session's shared
 folder and reads it back, so a lost executor never costs more than one stage.
 """
@@ -18,29 +18,54 @@ from reviewlens.llm.jobs import GOOD_SCORE, vocabulary_path
 from reviewlens.session import run_dir
 
 
+#: Column with the number of each row; a table must not have it for another purpose.
+ROW_ID = "corpus_row_id"
+
+
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows with stored numbers in the order of their doc_id, null last; as they are if they have numbers."""
+    if ROW_ID in docs.columns:
+        return docs
+    path = f"{run_dir(spark, 'numbered')}/rows"
+    # The hash spreads rows with one doc_id, or none, over several tasks.
+    order = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    order.withColumn(ROW_ID, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _by_number(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col(ROW_ID).alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    return rows.join(dropped.select(F.col("doc_id").alias(ROW_ID)), ROW_ID, "left_anti").select(rows.columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
-    labels = spark.read.parquet(f"{tables}/labels.parquet")
-    scores = quality.score(docs, quality.train(docs, labels))
-    return docs.join(scores.where(F.col("score") < GOOD_SCORE).select("doc_id"), "doc_id", "left_anti")
+    rows = numbered(spark, docs)
+    model = quality.train(rows, spark.read.parquet(f"{tables}/labels.parquet"))
+    return _without(rows, quality.score(_by_number(rows), model).where(F.col("score") < GOOD_SCORE))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of equal texts."""
-    found = exact_dedup.exact_duplicates(docs)
-    return docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti")
+    rows = numbered(spark, docs)
+    return _without(rows, exact_dedup.exact_duplicates(_by_number(rows)).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group."""
-    found = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    return docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    rows = numbered(spark, docs)
+    found = simhash.near_duplicates(_by_number(rows), shingle_words=4, max_bits=4)
+    return _without(rows, found.where("doc_id <> component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without a benchmark passage."""
-    found = decontamination.contaminated(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = numbered(spark, docs)
+    found = decontamination.contaminated(_by_number(rows), spark.read.parquet(f"{tables}/benchmark.parquet"))
+    return _without(rows, found.select("doc_id").distinct())
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -49,7 +74,7 @@ def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     Adds ``token_ids``, ``n_tokens`` and ``round_trip``; columns of these names, and one called ``decoded``, are replaced.
     """
     path = vocabulary_path()
-    coded = byte_bpe.with_decoded(byte_bpe.with_token_ids(docs, path), path)
+    coded = byte_bpe.with_decoded(byte_bpe.with_token_ids(docs.drop(ROW_ID), path), path)
     same = F.col("decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
     return coded.withColumns({"n_tokens": F.size("token_ids"), "round_trip": same}).drop("decoded")
 

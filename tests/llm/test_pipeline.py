@@ -33,6 +33,7 @@ def tables(spark, tmp_path_factory) -> str:
     }
     rows = [(i, t, *EXTRA) for i, t in (texts | junk | planted).items()]
     rows += [(None, prose(rng, 80), *EXTRA), (205, prose(rng, 80), None, None, None, None, None)]
+    rows += [(5, texts[5], *EXTRA), (None, texts[6], *EXTRA), (None, junk[100], *EXTRA), (None, planted[203], *EXTRA)]  # all to go
     labels = [(i, 1) for i in texts] + [(i, 0) for i in junk] + [(None, 1), (3, None)]
     folder = str(tmp_path_factory.mktemp("corpus"))
     for name, data, schema in (
@@ -61,7 +62,10 @@ def test_every_stage_takes_odd_rows(spark, tables, name, stage):
     rows = [(None, None, *EXTRA), (1, one, *EXTRA), (1, one, *EXTRA), (2, None, *EXTRA), (3, "", *EXTRA), (None, one, *EXTRA)]
     docs = spark.createDataFrame(rows, SCHEMA)
     found = stage(spark, docs, tables)
-    ids = [r["doc_id"] for r in found.collect()]
-    assert ids.count(None) == 2 and ids.count(1) == 2
+    kept = found.collect()
+    if "dedup" in name:
+        assert sorted(r["doc_id"] for r in kept) == [1, 2]
+    else:
+        assert [r["text"] for r in kept].count(one) == 3
     assert found.columns[: len(docs.columns)] == docs.columns
     assert stage(spark, docs.limit(0), tables).collect() == []
