@@ -11,7 +11,10 @@ from reviewlens.llm import (
     byte_bpe,
     decontamination,
     exact_dedup,
+    importance,
     licenses,
+    minhash,
+    periodic_runs,
     pii,
     quality,
     secret_scan,
@@ -125,3 +128,39 @@ def find_personal_data(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(_written(F.col("base")), 256).alias("base_sha256"),
         _written(F.array_sort(F.concat("base", "found"))).alias("spans"),
     )
+
+
+def draw_benchmark_like(spark: SparkSession, tables: str) -> DataFrame:
+    """A tenth of the longer documents, drawn so that their words resemble those of the benchmark."""
+    found = importance.resample(
+        _table(spark, tables, "documents"), _table(spark, tables, "benchmark"), longest=1, n_buckets=10_000, percent=10, min_words=20, seed=2024
+    )
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def describe_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every row of ``docs``: how many, the one said most often, and digests of all runs and of the collapsed text."""
+
+    def said_more(best: Column, run: Column) -> Column:
+        more = run["length"] * best["period"] > best["length"] * run["period"]  # the ratios, without rounding
+        return F.when(best["period"].isNull() | more, run).otherwise(best)
+
+    found = periodic_runs.periodic_runs(docs, min_words=24)
+    none = F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", F.aggregate("runs", none, said_more)).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
+def group_similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Near-duplicate groups of documents that have at least 80 % of their two-word shingles in common."""
+    found = minhash.near_duplicates(_table(spark, tables, "documents"), shingle_words=2, percent=80)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
