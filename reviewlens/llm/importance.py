@@ -21,9 +21,11 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.llm.word_arrays import ALPHANUMERIC, LOWER
 from reviewlens.session import shared_dir
 
-_SEPARATORS = regex.compile(rb"[\x00-\x2f\x3a-\x60\x7b-\x7f]+")
+#: Lower-cases A-Z and makes a space of each byte that belongs to no word.
+_SPACED = np.where(ALPHANUMERIC, LOWER, 0x20).astype(np.uint8).tobytes()
 #: Bits of a partition's own row numbers in ``monotonically_increasing_id``.
 _ROW_BITS = 33
 
@@ -35,7 +37,7 @@ def _ngrams(n: int) -> regex.Pattern:
 
 def ngram_buckets(text: bytes | None, longest: int, n_buckets: int) -> list[np.ndarray]:
     """For each length from 1 to ``longest`` the buckets of all word n-grams of a UTF-8 text, repeats included."""
-    flat = _SEPARATORS.sub(b" ", (text or b"").lower())
+    flat = b" ".join((text or b"").translate(_SPACED).split())
     return [
         np.fromiter((crc32(m[0]) for m in _ngrams(n).finditer(flat, overlapped=True)), np.uint32).astype(np.int64) % n_buckets
         for n in range(1, longest + 1)
@@ -116,7 +118,9 @@ def resample(
     gains = bucket_gains(bucket_counts(docs, longest, n_buckets), bucket_counts(target, longest, n_buckets))
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 4294967296.0
-    scored = _weights(docs, gains, longest).withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform))))
+    # Stored, because a sort reads its input twice.
+    weights = _weights(docs, gains, longest).checkpoint()
+    scored = weights.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform))))
     # One distributed sort; the numbers that rows get in their partition become ranks once the partitions before are counted.
     long_enough = F.col("n_words") >= min_words
     ordered = (
