@@ -211,9 +211,10 @@ def repeated_stretches(docs: DataFrame, window_words: int = 50, bucket_limit: in
     single = packed(f"size > {bucket_limit}").mapInArrow(
         _single_windows(window_words), "doc_id bigint, start int, one bigint, two bigint"
     )
-    # Written, so that the join below has two shuffled sides and Spark can split a window that very many documents hold.
-    firsts = single.groupBy("one", "two").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    late = single.join(firsts, ["one", "two"]).where("doc_id > first_id")
+    firsts = single.groupBy("one", "two").agg(F.min("doc_id").alias("first_id"))
+    # With a key that the aggregate does not have, both sides are shuffled for the join, and Spark can split a window that very many documents hold.
+    spread = F.xxhash64("one", "two").alias("spread")
+    late = single.select("*", spread).join(firsts.select("*", spread), ["spread", "one", "two"]).where("doc_id > first_id")
     return bucketed.unionByName(late.select("doc_id", "start", (F.col("start") + window_words).alias("stop")))
 
 
@@ -264,4 +265,5 @@ def without_repeats(docs: DataFrame, window_words: int = 50, bucket_limit: int =
 
     named = _texts(docs).where("doc_id is not null").join(gone, "doc_id", "left")
     unnamed = _texts(docs).where("doc_id is null").withColumn("gone", F.lit(None).cast(gone.schema["gone"].dataType))
-    return named.unionByName(unnamed).mapInArrow(run, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
+    # In this order the texts are read just as above, so that Spark shuffles them once for all joins.
+    return unnamed.unionByName(named).mapInArrow(run, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
