@@ -69,17 +69,20 @@ def bind_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 
 
 @contextmanager
-def stored_stage(df: DataFrame, name: str, path: str) -> Iterator[DataFrame]:
-    """Keep a stage under a name for several reports, then release the name.
-
-    The stage is written to ``path``, a new folder on shared storage, and
-    registered as a temporary view; inside the block ``spark.table(name)``
-    reads it back. A name that is taken raises an error.
+def stored_stage(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Keep a stage under a name for several reports, then release name and storage.
+
+    The stage is computed once, kept in the executors' memory and on their
+    disks, and registered as a temporary view; inside the block
+    ``spark.table(name)`` reads it back. Parts that a lost executor held are
+    computed again. Rows that are still read after the block come from the
+    stage's own inputs. A name that is taken raises an error.
     """
     spark: SparkSession = df.sparkSession
-    df.write.parquet(path)
-    spark.read.parquet(path).createTempView(name)
+    df.createTempView(name)
     try:
+        df.persist().count()
         yield spark.table(name)
     finally:
+        df.unpersist()
         spark.catalog.dropTempView(name)

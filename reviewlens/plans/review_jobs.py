@@ -8,6 +8,8 @@ same tables; the test suite compares the two.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -301,15 +303,14 @@ BIND_COLUMNS_SQL = with_stages("SELECT category, review_id, helpfulness, word_co
 
 
 def materialize_stage(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
-    """The feature stage stored once, read back by name, then the name released.
+    """The feature stage kept once, read back by name, then name and storage released.
 
-    The stage is a Parquet table below the shared checkpoint folder, so the
-    rows returned stay readable after the name is gone. Without a ``name``,
-    each run takes one of its own, and runs in one session do not meet.
+    The rows returned stay readable: without the kept copy they are computed
+    from the review tables. Without a ``name``, each run takes one of its own,
+    and runs in one session do not meet.
     """
-    path = run_dir(spark, "feature-stage")
-    name = name or path.rsplit("/", 1)[1].replace("-", "_")
-    with stored_stage(_review_features(_raw(spark, tables_dir)), name, path) as stage:
+    name = name or f"feature_stage_{uuid.uuid4().hex[:12]}"
+    with stored_stage(_review_features(_raw(spark, tables_dir)), name) as stage:
         return stage.select(*FEATURE_COLUMNS)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reviewlens.plans import feed_jobs, insight_jobs, market_jobs, review_jobs
+from reviewlens.plans import audience_jobs, comparison_jobs, feed_jobs, insight_jobs, market_jobs, product_jobs, review_jobs
 from tests.conftest import data_dir, duck, rows_of, sql_rows
 
 CASES = {name: (fn, sql) for name, (fn, sql) in review_jobs.JOBS.items() if sql is not None}
@@ -20,6 +20,12 @@ CASES.update(
         "satisfaction_words": (insight_jobs.satisfaction_words, insight_jobs.SATISFACTION_WORDS_SQL),
         "reviewer_retention": (insight_jobs.reviewer_retention, insight_jobs.REVIEWER_RETENTION_SQL),
         "audience_overlap": (market_jobs.audience_overlap, market_jobs.AUDIENCE_OVERLAP_SQL),
+        "rating_at_sale": (product_jobs.rating_at_sale, product_jobs.RATING_AT_SALE_SQL),
+        "trailing_satisfaction": (product_jobs.trailing_satisfaction, product_jobs.TRAILING_SATISFACTION_SQL),
+        "review_bursts": (product_jobs.review_bursts, product_jobs.REVIEW_BURSTS_SQL),
+        "product_pairs": (audience_jobs.product_pairs, audience_jobs.PRODUCT_PAIRS_SQL),
+        "scorecard_cube": (comparison_jobs.scorecard_cube, comparison_jobs.SCORECARD_CUBE_SQL),
+        "satisfaction_gap": (comparison_jobs.satisfaction_gap, comparison_jobs.SATISFACTION_GAP_SQL),
         "refreshed_category_scorecard": (
             feed_jobs.refreshed_category_scorecard,
             feed_jobs.REFRESHED_CATEGORY_SCORECARD_SQL,
