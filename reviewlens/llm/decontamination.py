@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.word_arrays import ALPHANUMERIC, LOWER, Words, mix, powers, text_slices
-from reviewlens.session import shared_dir
+from reviewlens.session import run_dir
 
 #: Positions of a span that each mask looks at. Any SPAN_WORDS aligned words of
 #: which at most two differ hold a place where one of the masks sees only equal words.
@@ -133,14 +133,12 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = {}
         docs = [words.hashes()[a:b] for _, words in _fold(batch["text"]) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
         out = []
-        for i, hits in enumerate(batch["hits"].to_pylist()):
-            best: dict[int, tuple[float, int]] = {}
-            for hit in hits:
-                if hit["item_id"] not in items:
-                    items[hit["item_id"]] = next(_fold(pa.array([hit["item"]])))[1].hashes()
-                found = best_overlap(docs[i], items[hit["item_id"]], hit["shift"])
-                best[hit["item_id"]] = max(best.get(hit["item_id"], (0.0, 0)), found, key=lambda x: (x[0], -x[1]))
-            out += [(i, item, share, at) for item, (share, at) in sorted(best.items()) if share >= MIN_EQUAL]
+        for i, (item_id, item, shifts) in enumerate(zip(*[batch[c].to_pylist() for c in ("item_id", "item", "shifts")], strict=True)):
+            if (item_id, item) not in items:
+                items[item_id, item] = next(_fold(pa.array([item])))[1].hashes()
+            share, at = max((best_overlap(docs[i], items[item_id, item], s) for s in shifts), key=lambda x: (x[0], -x[1]))
+            if share >= MIN_EQUAL:
+                out.append((i, item_id, share, at))
         row, item, share, at = zip(*out, strict=True) if out else ((), (), (), ())
         yield pa.record_batch(
             [batch["doc_id"].take(pa.array(row, pa.int64())), pa.array(item, pa.int64()), pa.array(share, pa.float64()), pa.array(at, pa.int32())],
@@ -173,9 +171,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A fixed-size filter of the benchmark's hashes keeps other documents' places
     out of the join. However large the benchmark, it only lets more through.
+    The places where hashes meet are written first, so Spark knows how many
+    documents they are in and shuffles texts only if those are many.
     """
     spark = docs.sparkSession
-    shared_dir(spark)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     docs = docs.where("doc_id is not null")
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), F.col("text").cast("string").alias("item"))
@@ -187,15 +186,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _document_seeds(bits.value, numbers)(batches)
 
-    met = (
+    path = f"{run_dir(spark, 'benchmark-hits')}/hits"
+    (
         docs.mapInArrow(run, "doc_id bigint, place int, seed bigint")
         .join(known.select("item_id", F.col("place").alias("item_place"), "seed"), "seed")
         .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
         .distinct()
-        .join(items, "item_id")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("item_id", "shift", "item")).alias("hits"))
+        .write.parquet(path)
+    )
+    met = spark.read.parquet(path)
+    few = docs.join(met.select("doc_id").distinct(), "doc_id", "left_semi")
+    aligned = met.groupBy("doc_id", "item_id").agg(F.collect_list("shift").alias("shifts"))
+    found = few.join(aligned, "doc_id").join(items, "item_id").select("doc_id", "text", "item_id", "item", "shifts")
+    return (
+        found.mapInArrow(_verify, "doc_id bigint, item_id bigint, equal_share double, first_word int")
+        .groupBy("doc_id", "item_id")
+        .agg(F.max("equal_share").alias("equal_share"), F.min("first_word").alias("first_word"))
     )
-    return docs.join(met, "doc_id").mapInArrow(
-        _verify, "doc_id bigint, item_id bigint, equal_share double, first_word int"
-    ).groupBy("doc_id", "item_id").agg(F.max("equal_share").alias("equal_share"), F.min("first_word").alias("first_word"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.license_rules import GENERIC_RULES, RULES, read_rules
-from reviewlens.llm.spans import match_spans
+from reviewlens.llm.spans import bound, free_of, match_spans, running
 
 #: Phrases that are always reported, with their labels.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -85,16 +85,17 @@ def _detections(words: Column) -> Column:
 def _outermost(found: Column) -> Column:
     """Detections that no longer or equal one holds; sorted so, each is compared with the furthest end before it."""
 
-    def step(state: Column, d: Column) -> Column:
-        inside = -d["neg_end"] <= state["reach"]
-        return F.struct(
-            F.greatest(state["reach"], -d["neg_end"]).alias("reach"),
-            F.when(inside, state["kept"]).otherwise(F.concat(state["kept"], F.array(d))).alias("kept"),
-        )
+    def reaching(ordered: Column) -> Column:
+        before = running(F.transform(ordered, lambda d: -d["neg_end"]), F.greatest, -1)
+        pairs = F.zip_with(ordered, before, lambda d, reach: F.struct(d.alias("d"), reach.alias("reach")))
+        return F.transform(F.filter(pairs, lambda p: -p["d"]["neg_end"] > p["reach"]), lambda p: p["d"])
+
+    return bound(F.array_sort(found), reaching)
+
 
-    kind = "array<struct<start: int, neg_end: int, tier: int, rank: int, label: string>>"
-    start = F.struct(F.lit(-1).alias("reach"), F.array().cast(kind).alias("kept"))
-    return F.aggregate(F.array_sort(found), start, step)["kept"]
+def _with_end(found: Column) -> Column:
+    """(start, end, label) of detections."""
+    return F.transform(found, lambda d: F.struct(d["start"].alias("start"), (-d["neg_end"]).alias("end"), d["label"].alias("label")))
 
 
 def _places(words: Column, phrase: str, label: str) -> Column:
@@ -132,21 +133,17 @@ def licenses(docs: DataFrame) -> DataFrame:
         "doc_id",
         "n_words",
         "base",
-        _outermost(F.filter("all", lambda d: d["tier"] == 0)).alias("named"),
-        _outermost(F.filter("all", lambda d: d["tier"] == 1)).alias("weak"),
+        _with_end(_outermost(F.filter("all", lambda d: d["tier"] == 0))).alias("named"),
+        _with_end(_outermost(F.filter("all", lambda d: d["tier"] == 1))).alias("weak"),
     )
-    clear = F.filter(
-        "weak", lambda w: ~F.exists("named", lambda n: (n["start"] < -w["neg_end"]) & (w["start"] < -n["neg_end"]))
-    )
-    rows = rows.select("doc_id", "n_words", "base", "named", F.array_sort(F.concat("named", clear)).alias("found"))
-    found = F.transform(
-        "found", lambda d: F.struct(d["start"].alias("start"), (-d["neg_end"]).alias("end"), d["label"].alias("label"))
+    rows = rows.select(
+        "doc_id", "n_words", "base", "named", F.array_sort(F.concat("named", free_of(F.col("weak"), F.col("named")))).alias("found")
     )
     return rows.select(
         "doc_id",
         "n_words",
         F.coalesce("base", F.array().cast("array<struct<start: int, label: string>>")).alias("base"),
-        F.coalesce(found, F.array().cast("array<struct<start: int, end: int, label: string>>")).alias("found"),
+        F.coalesce("found", F.array().cast("array<struct<start: int, end: int, label: string>>")).alias("found"),
         F.when((F.size("named") > 0) | (F.size("base") > 0), 1.0)
         .when(F.size("found") > 0, _GENERIC_SCORE)
         .otherwise(0.0)

@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.spans import match_spans
+from reviewlens.llm.spans import free_of, match_spans
 from reviewlens.session import shared_dir
 
 #: Fixed shapes in reporting order. \\G lets a match begin right after the last one.
@@ -138,15 +138,14 @@ def _votes(kind: str, value: Column, before: Column) -> Column:
 
 def _candidates_of(text: Column, kind: str) -> Column:
     def judged(s: Column) -> Column:
-        before = F.substring(text, F.greatest(F.lit(1), s["start"] + 1 - _CONTEXT_CHARS), F.least(F.lit(_CONTEXT_CHARS), s["start"]))
-        votes = _votes(kind, s["value"], before)
+        votes = _votes(kind, s["value"], s["left"])
         return F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind"), votes.alias("votes"))
 
     hint = _CANDIDATE_HINTS[kind]
     likely = text.rlike(hint) if isinstance(hint, str) else reduce(or_, [F.contains(text, F.lit(h)) for h in hint])
     if kind == "person":
         likely |= text.rlike(_FULL_NAME)
-    found = F.transform(match_spans(text, F.lit(_CANDIDATES[kind])), judged)
+    found = F.transform(match_spans(text, F.lit(_CANDIDATES[kind]), context=_CONTEXT_CHARS), judged)
     return F.when(likely, found).otherwise(F.array().cast(_CANDIDATE))
 
 
@@ -230,9 +229,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
         accepted = F.filter("maybe", lambda c: _is_personal(c, weights))
     else:
         accepted = F.filter("maybe", lambda c: F.lit(False))
-    free = F.filter(accepted, lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
     found = F.transform(
-        free,
+        free_of(accepted, F.col("base")),
         lambda c: F.struct(c["start"].alias("start"), F.lit(len(_BASE)).alias("rank"), c["end"].alias("end"), c["kind"].alias("kind")),
     )
     return rows.select("doc_id", "base", F.array_sort(found).alias("found"))

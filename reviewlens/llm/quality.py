@@ -8,22 +8,21 @@ a long document, and the weights tell which passage did.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.word_arrays import Words, text_slices
 
 #: Words of a passage; the last one of a document may be shorter.
 PASSAGE_WORDS = 48
-#: Labelled documents that the model is fitted on at most, picked by a hash of their id.
-TRAIN_DOCUMENTS = 6000
-#: Passages of one document that take part in fitting at most, evenly spaced. Scoring uses all.
-TRAIN_PASSAGES = 200
+#: Labelled documents that the model is fitted on at most, picked by a hash of their id. All their
+#: passages take part, about 100 bytes each on the driver.
+TRAIN_DOCUMENTS = 4000
 
 
 def _byte_class(*ranges: tuple[int, int]) -> np.ndarray:
@@ -165,16 +164,14 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for _, data, offsets in text_slices(batch["text"]):
             features, first = passage_features(Words(data, offsets))
-            for low, high in zip(first[:-1], first[1:], strict=True):
-                chosen = np.unique(np.linspace(low, high - 1, min(high - low, TRAIN_PASSAGES)).astype(int))
-                rows.append(features[chosen].ravel())
+            rows += [features[low:high].ravel() for low, high in zip(first[:-1], first[1:], strict=True)]
         yield pa.record_batch([batch["doc_id"], batch["quality"], pa.array(rows, pa.list_(pa.float64()))], ["doc_id", "quality", "bag"])
 
 
 def train(docs: DataFrame, labels: DataFrame, max_documents: int = TRAIN_DOCUMENTS) -> AttentionModel:
     """Fit on ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``quality`` 0 or 1) marks.
 
-    At most ``max_documents`` labels are used. Rows with a null id or label are
+    At most ``max_documents`` labels are used, each with the whole text. Rows with a null id or label are
     left out. With no usable label of one of the classes, every document gets
     the share of label 1 (one half without labels).
     """
@@ -220,3 +217,14 @@ def score(docs: DataFrame, model: AttentionModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         run, "doc_id bigint, score double, main_passage int"
     )
+
+
+def scorer(model: AttentionModel) -> Callable[[Column], Column]:
+    """The score as a function of a text column, to filter or extend a table in one pass."""
+
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        found = [model.forward(*passage_features(Words(data, offsets)))["score"] for _, data, offsets in text_slices(texts)]
+        return pa.array(np.concatenate([np.zeros(0), *found]))
+
+    return scored

@@ -162,9 +162,12 @@ def _spans(text: str | None, values: list[tuple[int, int, float]]) -> list[tuple
     if "AKIA" in text:
         found += [(m.start(), 1, m.end(), "access") for m in _ACCESS.finditer(text) if m.end() - m.start() >= 16]
     found += [(m.start(), 2, m.end(), "hex") for m in _HEX.finditer(text)]
-    fixed = list(found)
+    fixed, at, reach = sorted(found), 0, 0
     for start, end, cost in values:
-        if cost >= MIN_GUESSES and not any(a <= start and end <= b for a, _, b, _ in fixed):
+        while at < len(fixed) and fixed[at][0] <= start:
+            reach = max(reach, fixed[at][2])
+            at += 1
+        if cost >= MIN_GUESSES and end > reach:
             found.append((start, 3, end, "guess"))
     return [(kind, start, end) for start, _, end, kind in sorted(found)]
 
