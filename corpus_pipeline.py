@@ -1,9 +1,10 @@
 """From raw documents to token ids: the stages that prepare a training corpus.
 
 Every stage takes (spark, docs, tables_dir) and works on all rows that the one
-before it kept. A null text counts as empty. The first stage numbers the rows
-and the last one drops the numbers; stages decide about each row by its number,
-so rows without a doc_id, or with a repeated one, are judged like all others. Other columns pass unchanged, whatever their names; an empty table
+before it kept. A null text counts as empty. Rows are numbered before the first
+duplicates are dropped, and the last stage drops the numbers; stages decide about each row by its number,
+so rows without a doc_id, or with a repeated one, are judged like all others. Other columns pass unchanged, except
+one named ROW_ID and those that the last stage adds; an empty table
 gives an empty one. ``run`` writes each stage's result below the session's shared
 folder and reads it back, so a lost executor never costs more than one stage.
 """
@@ -17,7 +18,8 @@ from reviewlens.llm import byte_bpe, decontamination, exact_dedup, quality, simh
 from reviewlens.llm.jobs import GOOD_SCORE, vocabulary_path
 from reviewlens.session import run_dir
 
-
+#: Shorter benchmark items, such as a single "yes", stand in too many clean documents to drop those.
+MIN_ITEM_WORDS = 5
 #: Column with the number of each row; a table must not have it for another purpose.
 ROW_ID = "corpus_row_id"
 
@@ -38,14 +40,16 @@ def _by_number(rows: DataFrame) -> DataFrame:
 
 
 def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    return rows.join(dropped.select(F.col("doc_id").alias(ROW_ID)), ROW_ID, "left_anti").select(rows.columns)
+    """The other rows. The dropped numbers are written first: Spark then knows their size, and shuffles texts only if they are many."""
+    path = f"{run_dir(rows.sparkSession, 'dropped')}/rows"
+    dropped.select(F.col("doc_id").alias(ROW_ID)).distinct().write.parquet(path)
+    return rows.join(rows.sparkSession.read.parquet(path), ROW_ID, "left_anti").select(rows.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
-    rows = numbered(spark, docs)
-    model = quality.train(rows, spark.read.parquet(f"{tables}/labels.parquet"))
-    return _without(rows, quality.score(_by_number(rows), model).where(F.col("score") < GOOD_SCORE))
+    model = quality.train(docs, spark.read.parquet(f"{tables}/labels.parquet"))
+    return docs.where(quality.scorer(model)(F.col("text").cast("string")) >= GOOD_SCORE)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -62,9 +66,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without a benchmark passage."""
+    """Documents without a passage of a benchmark item of MIN_ITEM_WORDS words or more."""
     rows = numbered(spark, docs)
-    found = decontamination.contaminated(_by_number(rows), spark.read.parquet(f"{tables}/benchmark.parquet"))
+    items = spark.read.parquet(f"{tables}/benchmark.parquet").where(F.regexp_count("text", F.lit(r"\S+")) >= MIN_ITEM_WORDS)
+    found = decontamination.contaminated(_by_number(rows), items)
     return _without(rows, found.select("doc_id").distinct())
 
 
