@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.session import shared_dir
+from reviewlens.session import run_dir
 
 _SPACES = " \t\n\x0b\x0c\r"
 
@@ -24,35 +24,44 @@ def exact_duplicates(docs: DataFrame, content_hash: Callable[[Column], Column] =
     null counts as empty. Of equal texts the one with the most characters
     stays, then the one with the smallest doc_id (a null doc_id comes last).
 
-    Rows are grouped by a 128-bit ``content_hash`` and, inside a group, by the
-    bytes themselves, so texts that merely share a hash stay apart. Each map
-    task sends one copy of a text, however often it holds it. The rows
-    themselves travel without their text and find their group by that hash
-    and the SHA-256 that is returned with them. The groups are written first:
-    a join of two shuffled tables lets Spark split the rows of a large group
-    between tasks.
+    Rows are grouped by a 128-bit ``content_hash``. Where a hash occurs more than
+    once, the texts behind it are compared byte by byte: of each such hash one copy
+    of every different text remains, and a hash left with several texts is a
+    collision, whose rows are then grouped by the text itself. Spark leaves unique texts
+    out of that comparison before the shuffle if the list of repeated hashes is small
+    enough to broadcast; otherwise it first reduces the texts of each map task to one
+    copy each. Otherwise rows travel without their text. Groups are
+    written before rows look them up: a join of two shuffled tables lets Spark
+    split the rows of a large group between tasks.
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256``, one row per
     input row. Rows that repeat the doc_id that stays are all marked as kept.
     Other columns are not read; an empty table gives no rows.
     """
-    shared_dir(docs.sparkSession)
-    plain = without_spaces(F.col("text").cast("string"))
-    rows = docs.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.length(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("n_chars"),
-        plain.alias("plain"),
-    ).withColumn("hash", content_hash(F.col("plain")))
-    texts = rows.groupBy("hash", "plain", "n_chars").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-    best = F.struct(F.col("n_chars"), F.col("first_id").isNotNull(), -F.col("first_id"))
-    groups = (
-        texts.select("hash", F.sha2("plain", 256).alias("text_sha256"), "n_chars", "first_id", "n")
-        .groupBy("hash", "text_sha256")
-        .agg(F.max_by("first_id", best).alias("keep_id"), F.sum("n").alias("group_size"))
-        .checkpoint()
+    folder = run_dir(docs.sparkSession, "exact-duplicates")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return rows.sparkSession.read.parquet(f"{folder}/{name}")
+
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.length(text).alias("n_chars"), without_spaces(text).alias("plain"))
+    texts = texts.withColumn("hash", content_hash(F.col("plain")))
+    rows = written(texts.select("doc_id", "n_chars", "hash", F.sha2("plain", 256).alias("text_sha256")), "rows")
+    repeated = written(rows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated")
+    different = texts.select("hash", "plain").distinct().join(repeated, "hash", "left_semi")
+    collisions = written(different.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "collisions")
+
+    # Only rows of a collision need their text to find their group.
+    told_apart = texts.join(collisions, "hash", "left_semi").select(
+        "doc_id", "n_chars", "hash", F.sha2("plain", 256).alias("text_sha256"), "plain"
+    )
+    alone = rows.join(collisions, "hash", "left_anti").withColumn("plain", F.lit(""))
+    keyed = alone.unionByName(told_apart)
+    best = F.struct(F.col("n_chars"), F.col("doc_id").isNotNull(), -F.col("doc_id"))
+    groups = written(
+        keyed.groupBy("hash", "plain").agg(F.max_by("doc_id", best).alias("keep_id"), F.count("*").alias("group_size")), "groups"
     )
-    return (
-        rows.select("doc_id", "hash", F.sha2("plain", 256).alias("text_sha256"))
-        .join(groups, ["hash", "text_sha256"])
-        .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    return keyed.join(groups, ["hash", "plain"]).select(
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.session import shared_dir
+
 #: Where an entry that was never removed ends.
 OPEN_END = "9999-12-31"
 
@@ -93,8 +95,10 @@ def judge_captures(captures: DataFrame, events: DataFrame) -> DataFrame:
     row comes back once, repeated ones too; other columns are not read.
 
     All intervals of one entry travel as one row, so a host with very many
-    captures meets a single row and its captures can be split between tasks.
+    captures meets a single row. Entries and verdicts are stored before they are
+    joined: only then can Spark split the captures of such a host, or of one URL and day, between tasks.
     """
+    shared_dir(captures.sparkSession)
     rows = captures.select(
         F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"),
         F.col("fetched_on").cast("date").alias("fetched_on"),
@@ -103,6 +107,7 @@ def judge_captures(captures: DataFrame, events: DataFrame) -> DataFrame:
         validity_intervals(events)
         .groupBy("entry")
         .agg(F.collect_list(F.struct("valid_from", "valid_to", "verdict", "list_name")).alias("intervals"))
+        .checkpoint()
     )
     # Captures of one URL on one day are judged once.
     asked = rows.where("url is not null and fetched_on is not null").select("url", "fetched_on").distinct()
@@ -123,7 +128,7 @@ def judge_captures(captures: DataFrame, events: DataFrame) -> DataFrame:
                 F.array_min(F.transform(deciding, lambda v: v["valid_from"])).alias("listed_since"),
             )
         ).alias("best")
-    )
+    ).checkpoint()
     return rows.join(best, ["url", "fetched_on"], "left").select(
         "page_id", "url", "fetched_on", F.coalesce("best.allowed", F.lit(True)).alias("allowed"),
         "best.entry", "best.lists", "best.listed_since",
