@@ -24,13 +24,10 @@ def exact_duplicates(docs: DataFrame, content_hash: Callable[[Column], Column] =
     null counts as empty. Of equal texts the one with the most characters
     stays, then the one with the smallest doc_id (a null doc_id comes last).
 
-    Rows are grouped by a 128-bit ``content_hash``. Where a hash occurs more than
-    once, the texts behind it are compared byte by byte: of each such hash one copy
-    of every different text remains, and a hash left with several texts is a
-    collision, whose rows are then grouped by the text itself. Spark leaves unique texts
-    out of that comparison before the shuffle if the list of repeated hashes is small
-    enough to broadcast; otherwise it first reduces the texts of each map task to one
-    copy each. Otherwise rows travel without their text. Groups are
+    Rows are grouped by a 128-bit ``content_hash`` and the texts behind each hash are compared
+    byte by byte: every map task sends one copy of a text, however often it holds it,
+    and a hash left with several different texts is a collision, whose rows
+    are then grouped by the text itself. All other rows travel without their text. Groups are
     written before rows look them up: a join of two shuffled tables lets Spark
     split the rows of a large group between tasks.
 
@@ -48,8 +45,7 @@ def exact_duplicates(docs: DataFrame, content_hash: Callable[[Column], Column] =
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.length(text).alias("n_chars"), without_spaces(text).alias("plain"))
     texts = texts.withColumn("hash", content_hash(F.col("plain")))
     rows = written(texts.select("doc_id", "n_chars", "hash", F.sha2("plain", 256).alias("text_sha256")), "rows")
-    repeated = written(rows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated")
-    different = texts.select("hash", "plain").distinct().join(repeated, "hash", "left_semi")
+    different = texts.select("hash", "plain").distinct()
     collisions = written(different.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "collisions")
 
     # Only rows of a collision need their text to find their group.
