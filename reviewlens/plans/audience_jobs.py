@@ -14,6 +14,10 @@ from reviewlens.sources.reviews import load_category_reviews
 SUMMARY_LOG_SIZE = 14
 #: Reviewers that two products must share to count as a pair.
 MIN_SHARED = 3
+#: Products of one reviewer in a block: pairs are formed between two blocks at a time.
+BLOCK_PRODUCTS = 512
+#: Pairs that one task forms on average, whose counts it holds in memory.
+PAIRS_PER_TASK = 1_000_000
 
 
 def monthly_summaries(raw: DataFrame) -> DataFrame:
@@ -71,13 +75,31 @@ def supported(visits: DataFrame, min_shared: int) -> DataFrame:
     return visits.join(known.select("product"), "product", "left_semi")
 
 
+def pairs_by_reviewer(visits: DataFrame, block: int = BLOCK_PRODUCTS, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """``product, other``: every two products of each reviewer in ``visits`` (``product``, ``reviewerID``), the smaller number first.
+
+    The number of tasks follows the pairs to form, not the much smaller visits. Each two blocks of a
+    reviewer's products meet on their own, so a very active reviewer is spread over many tasks.
+    """
+    reviewers = visits.groupBy("reviewerID").agg(F.count("*").alias("n"))
+    n_pairs = reviewers.agg(F.sum(F.expr("n * (n - 1) div 2")).alias("n")).first()["n"] or 0
+    dealt = visits.join(reviewers.select("reviewerID", F.ceil(F.col("n") / block).alias("blocks")), "reviewerID")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("product"), "blocks"))
+    meeting = ["reviewerID", "low", "high"]
+    n_tasks = n_pairs // pairs_per_task + 1
+    low = dealt.select("reviewerID", F.col("block").alias("low"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("high"), "product")
+    high = dealt.select("reviewerID", F.explode(F.sequence(F.lit(0).cast("bigint"), "block")).alias("low"), F.col("block").alias("high"), F.col("product").alias("other"))
+    met = low.repartition(n_tasks, *meeting).join(high.repartition(n_tasks, *meeting), meeting).where("low < high or product < other")
+    return met.select(F.least("product", "other").alias("product"), F.greatest("product", "other").alias("other"))
+
+
 def product_pairs(spark: SparkSession, tables_dir: str, min_shared: int = MIN_SHARED) -> DataFrame:
     """Products that share more reviewers than chance predicts, within and across categories, to see what sells together.
 
     Products are numbered in the order of category and name, so pairs are
     counted as two numbers. Before any pair is formed, products
     and reviewers that no pair can rest on are dropped. Counts are added up inside each task
-    before the shuffle. A reviewer of ``d`` products still gives ``d * d / 2`` pairs; Spark splits the join at such reviewers.
+    before the shuffle. A reviewer of ``d`` products still gives ``d * d / 2`` pairs, dealt over tasks of about equal work.
     """
     shared_dir(spark)
     raw = load_category_reviews(spark, tables_dir).where("asin is not null and reviewerID is not null")
@@ -93,11 +115,7 @@ def product_pairs(spark: SparkSession, tables_dir: str, min_shared: int = MIN_SH
     )
     numbered = visits.join(products, ["category", "asin"]).select("product", "reviewerID")
     numbered = supported(supported(numbered, min_shared), min_shared).checkpoint()
-    other = numbered.withColumnRenamed("product", "other")
-    shared = (
-        numbered.join(other, "reviewerID").where("product < other").groupBy("product", "other").agg(F.count("*").alias("n_shared"))
-        .where(F.col("n_shared") >= min_shared)
-    )
+    shared = pairs_by_reviewer(numbered).groupBy("product", "other").agg(F.count("*").alias("n_shared")).where(F.col("n_shared") >= min_shared)
 
     def named(side: str, number: str) -> DataFrame:
         return products.select(
