@@ -10,6 +10,7 @@ import pytest
 from reviewlens.plans import influence_jobs
 from reviewlens.plans.review_sql import with_stages
 from tests.conftest import data_dir, duck
+from tests.test_plans import exchange_inputs
 
 USED_SQL = with_stages(
     """SELECT category, reviewerID, asin, CAST(floor(unixReviewTime / 86400) AS INTEGER) AS day FROM deduped
@@ -62,3 +63,13 @@ def test_influence_of_three_reviewers(spark):
 
 def test_no_reviews_have_no_influence(spark):
     assert influence_jobs.influence(spark.createDataFrame([], "category string, reviewerID string, asin string, day int")).collect() == []
+
+
+def test_a_step_moves_only_numbers(spark):
+    reviews = spark.createDataFrame([(1, 7, 1, 0.0), (2, 7, 2, 0.85)], "reviewer long, product long, day int, share double")
+    values = spark.createDataFrame([("m", 1, 1.0), ("m", 2, 1.0)], "category string, reviewer long, value double")
+    found = influence_jobs.step(values, reviews)
+    moved = exchange_inputs(found)
+    assert moved and not any("asin" in columns or "reviewerID" in columns for columns in moved)
+    assert len([columns for columns in moved if "day" in columns]) <= 2  # the reviews, to their authors and their products
+    assert {r["reviewer"]: r["received"] for r in found.collect()} == {1: 0.85, 2: 0.0}
